@@ -9,11 +9,16 @@ against the data (one small aggregate) or read the analysis instant.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import base, customers as cu, groups as gr, history as hi, offers as of
+from basketlens.operators import base, customers as cu, groups as gr, history as hi, integrity, offers as of
 from basketlens.operators.marts import Marts
+from basketlens.plans import materialize, reports
+from basketlens.sources import delimited, feeds
+from basketlens.sources.store import TableStore
 from basketlens.tables import read_tables
 
 PERIOD_FIRST = dt.date(2023, 1, 1)
@@ -229,3 +234,100 @@ def cross_sell_offers_corrected(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder), CROSS_GROUPS, CROSS_MAX_CHURN, CROSS_MAX_STABILITY, CROSS_MAX_SKU_SHARE_OWN,
         CROSS_MARGIN_SHARE, corrected=True,
     )
+
+
+# ------------------------------------------------------------ storage, feeds, reports
+
+
+def work_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job that writes tables.
+
+    It lies under the cluster's shared checkpoint folder
+    (``spark.checkpoint.dir``).  Only when the session names none - a local
+    or test session - is a private temporary folder set as checkpoint folder.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = tempfile.mkdtemp(prefix="basketlens-")
+        spark.sparkContext.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex}"
+
+
+def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.check_integrity(_t(spark, folder))
+
+
+def conform_receipt_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.conform_receipt_feed(_t(spark, folder).receipt_feed).rows
+
+
+def conform_check_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.conform_check_feed(_t(spark, folder).check_feed).rows
+
+
+def load_receipt_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Enlarged receipts, committed to a fresh store and read back."""
+    t = _t(spark, folder)
+    store = TableStore(spark, work_folder(spark, "load_receipt_feed"))
+    loaded = feeds.load_receipt_feed(t.receipts, t.receipt_feed)
+    store.commit("receipts", {"data": loaded.table, "quarantine": loaded.quarantine})
+    return store.read("receipts")
+
+
+def load_check_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Enlarged checks (after the receipt load), committed and read back."""
+    t = _t(spark, folder)
+    store = TableStore(spark, work_folder(spark, "load_check_feed"))
+    return materialize.load_feeds(t, store).checks
+
+
+def materialize_marts(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore(spark, work_folder(spark, "marts"))
+    return materialize.materialize_marts(_t(spark, folder), store)[1]
+
+
+def refresh_marts_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore(spark, work_folder(spark, "refresh"))
+    return materialize.refresh_marts_after_load(_t(spark, folder), store)[1]
+
+
+def export_table(spark: SparkSession, folder: str, table: str = "product_grid", fmt: str = "TSV") -> DataFrame:
+    """Write one table as delimited text and return it as read back."""
+    target = delimited.table_path(work_folder(spark, "export"), table, fmt)
+    delimited.export_table(_t(spark, folder).table(table), target, fmt)
+    raw = delimited.read_text_table(spark, target, table, fmt)
+    return delimited.type_text_table(raw, table)[0]
+
+
+def export_all(spark: SparkSession, folder: str, fmt: str = "TSV") -> DataFrame:
+    return delimited.export_all(_t(spark, folder), work_folder(spark, "export_all"), fmt)
+
+
+def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.segment_summary(cu.customers(_t(spark, folder)))
+
+
+def primary_store_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.primary_store_summary(cu.customers(_t(spark, folder)))
+
+
+def group_overview(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.group_overview(gr.groups(t), t.sku_group)
+
+
+def offer_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """Every offer kind for all customers, computed over one shared set of marts."""
+    t = _t(spark, folder)
+    marts = Marts(t)
+    return reports.offer_campaign(
+        marts,
+        average_check_offers(spark, folder, marts=marts),
+        visit_frequency_offers_corrected(spark, folder, marts=marts),
+        cross_sell_offers(spark, folder, marts=marts),
+    )
+
+
+def offer_mailing_list(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.offer_mailing_list(t, average_check_offers(spark, folder, marts=Marts(t)))
