@@ -19,6 +19,8 @@ from basketlens.operators.marts import Marts
 from basketlens.plans import materialize, reports
 from basketlens.sources import delimited, feeds
 from basketlens.sources.store import TableStore
+from basketlens.streaming import activity, loads
+from basketlens.streaming.batchlog import BatchLog
 from basketlens.tables import read_tables
 
 PERIOD_FIRST = dt.date(2023, 1, 1)
@@ -331,3 +333,64 @@ def offer_campaign(spark: SparkSession, folder: str) -> DataFrame:
 def offer_mailing_list(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return reports.offer_mailing_list(t, average_check_offers(spark, folder, marts=Marts(t)))
+
+
+# ------------------------------------------------------------ approximate segments
+
+
+def approx_check_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return cu.approx_check_segment(_t(spark, folder))
+
+
+def approx_frequency_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return cu.approx_frequency_segment(_t(spark, folder))
+
+
+# ------------------------------------------------------------ streams
+
+
+def _table_file(folder: str, table: str) -> str:
+    return f"{folder.rstrip('/')}/{table}.parquet"
+
+
+def stream_receipt_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the receipt feed as a stream to its end; the enlarged receipts."""
+    t = _t(spark, folder)
+    work = work_folder(spark, "stream_receipts")
+    feed = loads.feed_stream(spark, _table_file(folder, "receipt_feed"), "receipt_feed")
+    return loads.stream_receipt_feed_load(t.receipts, feed, BatchLog(spark, f"{work}/out"), f"{work}/checkpoint")
+
+
+def stream_check_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Run both feeds as streams to their end; the enlarged checks."""
+    t = _t(spark, folder)
+    work = work_folder(spark, "stream_checks")
+    receipt_feed = loads.feed_stream(spark, _table_file(folder, "receipt_feed"), "receipt_feed")
+    receipts = loads.stream_receipt_feed_load(
+        t.receipts, receipt_feed, BatchLog(spark, f"{work}/receipts"), f"{work}/receipts_checkpoint"
+    )
+    check_feed = loads.feed_stream(spark, _table_file(folder, "check_feed"), "check_feed")
+    checks, _ = loads.stream_check_feed_load(
+        t.checks, receipts, check_feed, BatchLog(spark, f"{work}/checks"), f"{work}/checks_checkpoint"
+    )
+    return checks
+
+
+def stream_purchase_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    work = work_folder(spark, "stream_history")
+    lines = activity.table_stream(spark, _table_file(folder, "checks"), "checks")
+    return activity.stream_purchase_history(t, lines, BatchLog(spark, f"{work}/out"), f"{work}/checkpoint")
+
+
+def stream_customer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    work = work_folder(spark, "stream_activity")
+    receipts = activity.table_stream(spark, _table_file(folder, "receipts"), "receipts")
+    return activity.stream_customer_activity(t, receipts, BatchLog(spark, f"{work}/out"), f"{work}/checkpoint")
+
+
+def stream_store_daily_takings(spark: SparkSession, folder: str) -> DataFrame:
+    work = work_folder(spark, "stream_takings")
+    receipts = activity.table_stream(spark, _table_file(folder, "receipts"), "receipts")
+    return activity.stream_store_daily_takings(spark, receipts, BatchLog(spark, f"{work}/out"), f"{work}/checkpoint")

@@ -270,3 +270,67 @@ def customers(tables: Tables, as_of: dt.datetime | None = None) -> DataFrame:
     return customer_segment(tables, as_of).join(primary_store(tables), "customer_id", "inner").select(
         *CUSTOMER_COLUMNS
     )
+
+
+
+def _rank_cut(values: DataFrame, value: str, shares: tuple[float, ...], relative_error: float) -> list:
+    """For each rank share c, the value at which an owner's share
+    (owners with value <= v) / N reaches c, estimated by one distributed
+    quantile sketch over the known values; unknown values rank last.
+
+    Returns, per share, ``None`` when no known value reaches it (c x N is
+    more than the known values), ``True`` when every known value lies at or
+    below it, or the estimated cut value.
+    """
+    counts = values.agg(F.count(F.lit(1)).alias("n"), F.count(value).alias("known")).first()
+    n, known = counts["n"], counts["known"]
+    probs, slots = [], []
+    for c in shares:
+        if known == 0 or c * n > known:
+            slots.append(None)
+        else:
+            slots.append(len(probs))
+            probs.append(c * n / known)
+    qs = values.select(F.col(value).cast("double").alias("_v")).approxQuantile("_v", probs, relative_error) if probs else []
+    return [None if slot is None else qs[slot] for slot in slots]
+
+
+def approx_check_segment(tables: Tables, relative_error: float = 0.001, activity: DataFrame | None = None) -> DataFrame:
+    """``check_segment`` with the rank cut points estimated by a quantile
+    sketch instead of ranking the whole population, for very large customer
+    bases.  The label rule is monotone in the average, so equal averages
+    share a label; labels can differ from the exact ones only for customers
+    whose rank share lies within about ``relative_error`` of a cut."""
+    act = _exact_average(activity if activity is not None else customer_activity(tables))
+    high_cut, low_cut = _rank_cut(act, "avg_exact", (0.9, 0.67), relative_error)
+    v = F.col("avg_exact").cast("double")
+    label = F.when(F.col("avg_exact").isNull(), F.lit("High"))
+    if high_cut is not None:
+        label = label.when(v >= F.lit(high_cut), "High")
+    low = F.lit(True) if low_cut is None else v <= F.lit(low_cut)
+    label = label.when(low, "Low").otherwise("Medium")
+    return act.where(F.col("customer_id").isNotNull()).select(
+        "customer_id",
+        F.col("avg_exact").cast("double").alias("customer_average_check"),
+        label.alias("customer_average_check_segment"),
+    )
+
+
+def approx_frequency_segment(
+    tables: Tables, relative_error: float = 0.001, activity: DataFrame | None = None
+) -> DataFrame:
+    """``frequency_segment`` with the rank cut points estimated by a quantile
+    sketch, as ``approx_check_segment`` does."""
+    act = _exact_frequency(activity if activity is not None else customer_activity(tables))
+    often_cut, rarely_cut = _rank_cut(act, "freq_exact", (0.1, 0.67), relative_error)
+    v = F.col("freq_exact").cast("double")
+    label = F.when(F.col("freq_exact").isNull(), F.lit("Rarely"))
+    label = label.when(F.lit(True) if often_cut is None else v <= F.lit(often_cut), "Often")
+    if rarely_cut is not None:
+        label = label.when(v >= F.lit(rarely_cut), "Rarely")
+    label = label.otherwise("Occasionally")
+    return act.where(F.col("customer_id").isNotNull()).select(
+        "customer_id",
+        (F.col("freq_exact").cast("double") / F.lit(float(MICROS_PER_DAY))).alias("customer_frequency"),
+        label.alias("customer_frequency_segment"),
+    )
