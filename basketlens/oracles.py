@@ -14,7 +14,7 @@ from functools import cache
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
-_FOLDERS = ("operators", "plans", "sources")
+_FOLDERS = ("operators", "plans", "sources", "streaming")
 _REF = re.compile(r"\{(\w+)\}")
 
 
