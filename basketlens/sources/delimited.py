@@ -67,7 +67,11 @@ def read_text_table(spark: SparkSession, path: str, table: str, fmt: str = "TSV"
     table's columns (null for an unquoted empty field, '' for a quoted one)."""
     schema = T.StructType([T.StructField(f.name, T.StringType()) for f in SCHEMAS[table].fields])
     opts = _text_options(separator_for(fmt, separator))
-    opts.pop("emptyValue")
+    # The reader turns an unquoted empty field into ``nullValue`` and a quoted
+    # one into ``emptyValue``, then maps ``nullValue`` to null; a marker no
+    # text holds keeps the two apart.
+    opts["nullValue"] = "\u0000"
+    opts["emptyValue"] = ""
     return (
         spark.read.schema(schema)
         .options(**opts)
@@ -106,7 +110,7 @@ def type_text_table(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return staged.drop("_failed"), staged
 
 
-class ImportError_(ValueError):
+class DelimitedImportError(ValueError):
     """A delimited file that cannot be appended as a whole."""
 
 
@@ -134,14 +138,14 @@ def import_table(
         *( [F.count_if(F.col(key).isNull()).alias("null_keys")] if key else [] ),
     ).first()
     if probe["bad"]:
-        raise ImportError_(f"{table}: {probe['bad']} rows fail to parse (first in column {probe['first_bad']})")
+        raise DelimitedImportError(f"{table}: {probe['bad']} rows fail to parse (first in column {probe['first_bad']})")
     if key:
         if probe["null_keys"]:
-            raise ImportError_(f"{table}: {probe['null_keys']} rows have a null {key}")
+            raise DelimitedImportError(f"{table}: {probe['null_keys']} rows have a null {key}")
         combined = target.select(key).unionByName(typed.select(key))
         repeated = combined.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
         if repeated:
-            raise ImportError_(f"{table}: the file repeats a {key} or repeats one already loaded")
+            raise DelimitedImportError(f"{table}: the file repeats a {key} or repeats one already loaded")
     return target.unionByName(typed.select(target.columns))
 
 
