@@ -47,6 +47,16 @@ def _t(spark: SparkSession, folder: str):
     return read_tables(spark, folder)
 
 
+def staged_marts(spark: SparkSession, folder: str, job: str) -> Marts:
+    """Marts whose intermediate steps are written to a fresh folder of this
+    run and read back, so each step's joins run once per job."""
+    return Marts(_t(spark, folder), staging=TableStore(spark, work_folder(spark, job)))
+
+
+def _marts(spark: SparkSession, folder: str, marts: Marts | None, job: str) -> Marts:
+    return marts if marts is not None else staged_marts(spark, folder, job)
+
+
 # ------------------------------------------------------------ base and marts
 
 
@@ -63,19 +73,24 @@ def periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers(spark: SparkSession, folder: str) -> DataFrame:
-    return cu.customers(_t(spark, folder))
+    return staged_marts(spark, folder, "customers").customers
 
 
 def groups(spark: SparkSession, folder: str) -> DataFrame:
-    return gr.groups(_t(spark, folder))
+    return staged_marts(spark, folder, "groups").groups
+
+
+def _groups_with_margin(spark: SparkSession, folder: str, job: str, **margin) -> DataFrame:
+    m = staged_marts(spark, folder, job)
+    return gr.groups(m.tables, history=m.purchase_history, stats=m.pair_line_stats, **margin)
 
 
 def groups_margin_last_days(spark: SparkSession, folder: str, days: int = RECENT_DAYS) -> DataFrame:
-    return gr.groups(_t(spark, folder), margin="last_days", days=days)
+    return _groups_with_margin(spark, folder, "groups_last_days", margin="last_days", days=days)
 
 
 def groups_margin_last_n(spark: SparkSession, folder: str, n: int = LATEST_ROWS) -> DataFrame:
-    return gr.groups(_t(spark, folder), margin="last_n", n=n)
+    return _groups_with_margin(spark, folder, "groups_last_n", margin="last_n", n=n)
 
 
 # ------------------------------------------------------------ customers
@@ -170,21 +185,24 @@ def target_check(spark: SparkSession, folder: str, method: int = 2) -> DataFrame
 
 
 def reward_group(spark: SparkSession, folder: str) -> DataFrame:
-    return of.reward_group(_t(spark, folder), MAX_CHURN, MAX_DISCOUNT_SHARE, MARGIN_SHARE)
+    m = staged_marts(spark, folder, "reward_group")
+    return of.reward_group(m.tables, MAX_CHURN, MAX_DISCOUNT_SHARE, MARGIN_SHARE, marts=m)
 
 
 def average_check_offers(spark: SparkSession, folder: str, marts: Marts | None = None) -> DataFrame:
+    m = _marts(spark, folder, marts, "average_check_offers")
     return of.average_check_offers(
-        _t(spark, folder) if marts is None else marts.tables,
+        m.tables,
         method=1, first_date=PERIOD_FIRST, last_date=PERIOD_LAST, k=CHECK_FACTOR,
-        max_churn=MAX_CHURN, max_discount_share=MAX_DISCOUNT_SHARE, margin_share=MARGIN_SHARE, marts=marts,
+        max_churn=MAX_CHURN, max_discount_share=MAX_DISCOUNT_SHARE, margin_share=MARGIN_SHARE, marts=m,
     )
 
 
 def average_check_offers_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    m = staged_marts(spark, folder, "average_check_offers_by_count")
     return of.average_check_offers(
-        _t(spark, folder), method=2, n=LATEST_RECEIPTS, k=CHECK_FACTOR,
-        max_churn=MAX_CHURN, max_discount_share=MAX_DISCOUNT_SHARE, margin_share=MARGIN_SHARE,
+        m.tables, method=2, n=LATEST_RECEIPTS, k=CHECK_FACTOR,
+        max_churn=MAX_CHURN, max_discount_share=MAX_DISCOUNT_SHARE, margin_share=MARGIN_SHARE, marts=m,
     )
 
 
@@ -197,44 +215,49 @@ def target_visits_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visit_frequency_offers(spark: SparkSession, folder: str) -> DataFrame:
+    m = staged_marts(spark, folder, "visit_frequency_offers")
     return of.visit_frequency_offers(
-        _t(spark, folder), VISITS_FIRST, VISITS_LAST, VISITS_ADDED, MAX_CHURN, MAX_DISCOUNT_SHARE, MARGIN_SHARE
+        m.tables, VISITS_FIRST, VISITS_LAST, VISITS_ADDED, MAX_CHURN, MAX_DISCOUNT_SHARE, MARGIN_SHARE, marts=m
     )
 
 
 def visit_frequency_offers_corrected(spark: SparkSession, folder: str, marts: Marts | None = None) -> DataFrame:
+    m = _marts(spark, folder, marts, "visit_frequency_offers_corrected")
     return of.visit_frequency_offers(
-        _t(spark, folder) if marts is None else marts.tables,
-        VISITS_FIRST, VISITS_LAST, VISITS_ADDED, MAX_CHURN, MAX_DISCOUNT_SHARE, MARGIN_SHARE,
-        corrected=True, marts=marts,
+        m.tables, VISITS_FIRST, VISITS_LAST, VISITS_ADDED, MAX_CHURN, MAX_DISCOUNT_SHARE, MARGIN_SHARE,
+        corrected=True, marts=m,
     )
 
 
 def sku_share(spark: SparkSession, folder: str) -> DataFrame:
-    return of.sku_share(_t(spark, folder))
+    m = staged_marts(spark, folder, "sku_share")
+    return of.sku_share(m.tables, marts=m)
 
 
 def sku_share_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    return of.sku_share(_t(spark, folder), corrected=True)
+    m = staged_marts(spark, folder, "sku_share_corrected")
+    return of.sku_share(m.tables, corrected=True, marts=m)
 
 
 def cross_sell_sku(spark: SparkSession, folder: str) -> DataFrame:
+    m = staged_marts(spark, folder, "cross_sell_sku")
     return of.cross_sell_sku(
-        _t(spark, folder), CROSS_GROUPS, CROSS_MAX_CHURN, CROSS_MAX_STABILITY, CROSS_MAX_SKU_SHARE
+        m.tables, CROSS_GROUPS, CROSS_MAX_CHURN, CROSS_MAX_STABILITY, CROSS_MAX_SKU_SHARE, marts=m
     )
 
 
 def cross_sell_offers(spark: SparkSession, folder: str, marts: Marts | None = None) -> DataFrame:
+    m = _marts(spark, folder, marts, "cross_sell_offers")
     return of.cross_sell_offers(
-        _t(spark, folder) if marts is None else marts.tables,
-        CROSS_GROUPS, CROSS_MAX_CHURN, CROSS_MAX_STABILITY, CROSS_MAX_SKU_SHARE, CROSS_MARGIN_SHARE, marts=marts,
+        m.tables, CROSS_GROUPS, CROSS_MAX_CHURN, CROSS_MAX_STABILITY, CROSS_MAX_SKU_SHARE, CROSS_MARGIN_SHARE, marts=m,
     )
 
 
 def cross_sell_offers_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    m = staged_marts(spark, folder, "cross_sell_offers_corrected")
     return of.cross_sell_offers(
-        _t(spark, folder), CROSS_GROUPS, CROSS_MAX_CHURN, CROSS_MAX_STABILITY, CROSS_MAX_SKU_SHARE_OWN,
-        CROSS_MARGIN_SHARE, corrected=True,
+        m.tables, CROSS_GROUPS, CROSS_MAX_CHURN, CROSS_MAX_STABILITY, CROSS_MAX_SKU_SHARE_OWN,
+        CROSS_MARGIN_SHARE, corrected=True, marts=m,
     )
 
 
@@ -306,22 +329,21 @@ def export_all(spark: SparkSession, folder: str, fmt: str = "TSV") -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.segment_summary(cu.customers(_t(spark, folder)))
+    return reports.segment_summary(staged_marts(spark, folder, "segment_summary").customers)
 
 
 def primary_store_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.primary_store_summary(cu.customers(_t(spark, folder)))
+    return reports.primary_store_summary(staged_marts(spark, folder, "primary_store_summary").customers)
 
 
 def group_overview(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    return reports.group_overview(gr.groups(t), t.sku_group)
+    m = staged_marts(spark, folder, "group_overview")
+    return reports.group_overview(m.groups, m.tables.sku_group)
 
 
 def offer_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Every offer kind for all customers, computed over one shared set of marts."""
-    t = _t(spark, folder)
-    marts = Marts(t)
+    marts = staged_marts(spark, folder, "offer_campaign")
     return reports.offer_campaign(
         marts,
         average_check_offers(spark, folder, marts=marts),
@@ -331,8 +353,8 @@ def offer_campaign(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offer_mailing_list(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    return reports.offer_mailing_list(t, average_check_offers(spark, folder, marts=Marts(t)))
+    marts = staged_marts(spark, folder, "offer_mailing_list")
+    return reports.offer_mailing_list(marts.tables, average_check_offers(spark, folder, marts=marts))
 
 
 # ------------------------------------------------------------ approximate segments

@@ -137,11 +137,13 @@ def churn_segment(
     )
 
 
-def customer_segment(tables: Tables, as_of: dt.datetime | None = None) -> DataFrame:
+def customer_segment(
+    tables: Tables, as_of: dt.datetime | None = None, activity: DataFrame | None = None
+) -> DataFrame:
     """Check, frequency and churn segments combined into a number from 1 to 27:
     1 + check (Low 0, Medium 9, High 18) + frequency (Rarely 0, Occasionally 3,
     Often 6) + churn (Low 0, Medium 1, High 2); null without a churn segment."""
-    act = customer_activity(tables)
+    act = activity if activity is not None else customer_activity(tables)
     merged = (
         check_segment(tables, act)
         .join(frequency_segment(tables, act), "customer_id")
@@ -265,9 +267,11 @@ CUSTOMER_COLUMNS = [
 ]
 
 
-def customers(tables: Tables, as_of: dt.datetime | None = None) -> DataFrame:
+def customers(
+    tables: Tables, as_of: dt.datetime | None = None, activity: DataFrame | None = None
+) -> DataFrame:
     """Customer mart: segments, segment number and primary store per customer."""
-    return customer_segment(tables, as_of).join(primary_store(tables), "customer_id", "inner").select(
+    return customer_segment(tables, as_of, activity).join(primary_store(tables), "customer_id", "inner").select(
         *CUSTOMER_COLUMNS
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from basketlens.operators import customers as customers_ops
 from basketlens.operators import groups as groups_ops
 from basketlens.operators import history as history_ops
+from basketlens.sources.store import TableStore
 from basketlens.tables import Tables
 
 
@@ -26,20 +27,35 @@ class Marts:
 
     ``stored`` may hold ``purchase_history``, ``periods``, ``customers``,
     ``groups`` and ``pair_line_stats`` frames read back from storage.
+
+    With ``staging`` every intermediate mart is written to that store when
+    first needed and read back from it.  Later steps then scan the stored,
+    column-pruned result instead of re-running the joins over the receipt
+    lines in every branch of their plans, and the lineage is cut, so a lost
+    executor costs at most the step it was working on.
     """
 
     tables: Tables
     as_of: dt.datetime | None = None
     stored: dict[str, DataFrame] = field(default_factory=dict)
+    staging: TableStore | None = None
     _built: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def _get(self, name: str, build) -> DataFrame:
         if name in self.stored:
             return self.stored[name]
         if name not in self._built:
-            self._built[name] = build()
+            df = build()
+            if self.staging is not None:
+                self.staging.commit(name, {"data": df})
+                df = self.staging.read(name)
+            self._built[name] = df
         return self._built[name]
 
+    @property
+    def customer_activity(self) -> DataFrame:
+        return self._get("customer_activity", lambda: customers_ops.customer_activity(self.tables))
+
     @property
     def purchase_history(self) -> DataFrame:
         return self._get("purchase_history", lambda: history_ops.purchase_history(self.tables))
@@ -54,7 +70,9 @@ class Marts:
 
     @property
     def customers(self) -> DataFrame:
-        return self._get("customers", lambda: customers_ops.customers(self.tables, self.as_of))
+        return self._get(
+            "customers", lambda: customers_ops.customers(self.tables, self.as_of, activity=self.customer_activity)
+        )
 
     @property
     def groups_with_offer_inputs(self) -> DataFrame:
