@@ -58,3 +58,21 @@ def test_approx_segments_close_to_exact(spark, data_dir):
         assert exact.keys() == approx.keys()
         differing = sum(1 for k in exact if exact[k] != approx[k])
         assert differing <= 0.03 * len(exact)
+
+
+def test_stream_restart_does_not_double_count(spark, small, tmp_path):
+    from basketlens.streaming import activity
+    from basketlens.streaming.batchlog import BatchLog
+
+    tables = read_tables(spark, small)
+    log = BatchLog(spark, str(tmp_path / "out"))
+    checkpoint = str(tmp_path / "checkpoint")
+    path = os.path.join(small, "receipts.parquet")
+    first = _bag(activity.stream_customer_activity(tables, activity.table_stream(spark, path, "receipts"), log, checkpoint))
+    # Starting the same query again from its checkpoint finds nothing new.
+    again = _bag(activity.stream_customer_activity(tables, activity.table_stream(spark, path, "receipts"), log, checkpoint))
+    assert first == again
+    # A batch retried with the same id writes nothing twice.
+    batch = tables.receipts.limit(5)
+    log.write(0, {"partial": batch})
+    assert _bag(activity.merged_activity(log.read("partial", spark.createDataFrame([], activity.ACTIVITY_SCHEMA).schema))) == first
