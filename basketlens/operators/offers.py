@@ -251,7 +251,7 @@ def visit_frequency_offers(
     depth per customer.
 
     By default the dates are passed to ``target_visits`` swapped, as the
-    original procedure does: start_date holds last_ts and the count is
+    established campaign rule does: start_date holds last_ts and the count is
     negative and 86,400 times too large.  ``corrected=True`` keeps the dates
     in order and counts in days; only that count is usable in a campaign.
     """

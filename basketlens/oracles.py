@@ -1,4 +1,4 @@
-"""Reference SQL for testing the jobs: plain DuckDB/ANSI queries over the base
+"""Oracle SQL for testing the jobs: plain DuckDB/ANSI queries over the base
 tables registered as views under their own names.
 
 Each ``<job>.sql`` file lies beside the job's code and states the job's
@@ -32,14 +32,14 @@ def _strip_comments(sql: str) -> str:
 
 
 def sql(name: str) -> str:
-    """The reference SQL of a job, with embedded jobs expanded."""
+    """The oracle SQL of a job, with embedded jobs expanded."""
     raw = _raw()
 
     def expand(text: str, seen: tuple[str, ...]) -> str:
         def sub(match: re.Match) -> str:
             ref = match.group(1)
             if ref in seen:
-                raise ValueError(f"reference SQL cycle through {ref}")
+                raise ValueError(f"oracle SQL cycle through {ref}")
             return expand(_strip_comments(raw[ref]), seen + (ref,))
 
         return _REF.sub(sub, text)
