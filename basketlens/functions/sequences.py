@@ -38,8 +38,9 @@ def windowed_totals(
     ``events`` holds (key, t, weight) with ``t`` in epoch microseconds;
     ``windows`` holds (key, window_id, lo, hi) and is unique on window_id.
     The bounds are merged into the event stream as zero-weight rows, so the
-    answer for a bound is a running total: everything up to the bound's day
-    (from a per-day table) plus the running total within its day.
+    answer for a bound is a running total: the totals of all earlier days of
+    its key plus the running total within its own day.  The plan is one
+    straight pipeline (no branch is computed twice).
     """
     ev = events.where(F.col(t).isNotNull()).select(
         *key, *[F.lit(None).cast(windows.schema[c].dataType).alias(c) for c in window_id],
@@ -53,17 +54,25 @@ def windowed_totals(
     )
     merged = ev.unionByName(lows).unionByName(highs).withColumn("_day", _day(F.col("_t")))
 
-    per_day = merged.groupBy(*key, "_day").agg(F.sum("_w").alias("_dw"))
-    earlier = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_day.select(*key, "_day", F.coalesce(F.sum("_dw").over(earlier), F.lit(0)).alias("_before"))
-
+    # Within each (key, day): running totals up to and before each row, the
+    # day's total, and one representative row per day that carries it.
     in_day = Window.partitionBy(*key, "_day").orderBy("_t")
-    bounds = (
+    whole_day = Window.partitionBy(*key, "_day")
+    staged = (
         merged.withColumn("_le", F.sum("_w").over(in_day.rangeBetween(Window.unboundedPreceding, 0)))
         .withColumn("_lt", F.coalesce(F.sum("_w").over(in_day.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .where(F.col("_kind") != 0)
-        .join(before, [*key, "_day"], "inner")
+        .withColumn("_day_total", F.sum("_w").over(whole_day))
+        .withColumn("_first_of_day", F.row_number().over(in_day.orderBy("_t", "_kind")) == 1)
+        .where((F.col("_kind") != 0) | F.col("_first_of_day"))
     )
+    # Only bound rows and one row per day remain, so a key holds at most
+    # (bounds + days of the time span) rows here however hot it is: the
+    # totals of earlier days come from one small window per key.
+    earlier_days = Window.partitionBy(*key).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    bounds = staged.withColumn(
+        "_before",
+        F.coalesce(F.sum(F.when(F.col("_first_of_day"), F.col("_day_total"))).over(earlier_days), F.lit(0)),
+    ).where(F.col("_kind") != 0)
     counted = bounds.groupBy(*key, *window_id).agg(
         (
             F.sum(F.when(F.col("_kind") == 2, F.col("_before") + F.col("_le")).otherwise(0))

@@ -96,6 +96,23 @@ def conform_check_feed(feed: DataFrame) -> Conformed:
     return _split(raw, values, checks, CHECK_COLUMNS)
 
 
+def known_ids(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The transaction ids of ``rows`` already present in ``table``, flagged
+    ``_known``.
+
+    Written as a semi-join of the large table against the feed's ids, so
+    adaptive execution can broadcast the (usually much smaller) feed side
+    after measuring it, instead of shuffling every id of the table.
+    """
+    ids = rows.select("transaction_id").distinct()
+    return (
+        table.select("transaction_id")
+        .join(ids, "transaction_id", "left_semi")
+        .distinct()
+        .withColumn("_known", F.lit(True))
+    )
+
+
 @dataclass(frozen=True)
 class Loaded:
     """The enlarged table, the rows appended to it, the quarantine and the
@@ -117,7 +134,7 @@ def load_receipt_feed(receipts: DataFrame, feed: DataFrame) -> Loaded:
     per_id = typed.rows.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_positions"))
     flagged = (
         typed.rows.join(per_id, "transaction_id", "inner")
-        .join(receipts.select("transaction_id").withColumn("_known", F.lit(True)), "transaction_id", "left")
+        .join(known_ids(receipts, typed.rows), "transaction_id", "left")
     )
     conflict = (F.col("_positions") > 1) | F.col("_known").isNotNull()
     appended = flagged.where(~conflict).select(*RECEIPT_COLUMNS)
@@ -151,8 +168,7 @@ def load_check_feed(
             typed.rows.join(loaded_positions.select(*FEED_KEY), FEED_KEY, "left_anti"),
             typed.quarantine.join(loaded_positions.select(*FEED_KEY), FEED_KEY, "left_anti"),
         )
-    known = enlarged_receipts.select("transaction_id").distinct().withColumn("_known", F.lit(True))
-    flagged = typed.rows.join(known, "transaction_id", "left")
+    flagged = typed.rows.join(known_ids(enlarged_receipts, typed.rows), "transaction_id", "left")
     appended_rows = flagged.where(F.col("_known").isNotNull())
     appended = appended_rows.select(*CHECK_COLUMNS)
     orphans = flagged.where(F.col("_known").isNull()).select(

@@ -17,7 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.sources.feeds import CHECK_COLUMNS, FEED_KEY, RECEIPT_COLUMNS, conform_check_feed, conform_receipt_feed
+from basketlens.sources.feeds import (
+    CHECK_COLUMNS,
+    FEED_KEY,
+    RECEIPT_COLUMNS,
+    conform_check_feed,
+    conform_receipt_feed,
+    known_ids,
+)
 from basketlens.streaming.activity import parquet_stream, run_to_end
 from basketlens.streaming.batchlog import BatchLog
 from basketlens.tables import FEED_SCHEMAS, SCHEMAS
@@ -49,10 +56,9 @@ def stream_receipt_feed_load(base_receipts: DataFrame, feed: DataFrame, log: Bat
             return
         seen = log.read("positions", _empty(spark, POSITIONS_SCHEMA).schema)
         typed = conform_receipt_feed(batch.join(seen, FEED_KEY, "left_anti"))
-        known = current_receipts(base_receipts, log).select("transaction_id").withColumn("_known", F.lit(True))
         ranked = (
             typed.rows.withColumn("_first", F.row_number().over(arrival) == 1)
-            .join(known, "transaction_id", "left")
+            .join(known_ids(current_receipts(base_receipts, log), typed.rows), "transaction_id", "left")
         )
         take = F.col("_first") & F.col("_known").isNull()
         conflicts = ranked.where(~take).select(
@@ -90,8 +96,7 @@ def stream_check_feed_load(
         seen = log.read("positions", _empty(spark, POSITIONS_SCHEMA).schema)
         typed = conform_check_feed(batch.join(seen, FEED_KEY, "left_anti"))
         waiting = pending_before(batch_id).unionByName(typed.rows)
-        known = receipts.select("transaction_id").distinct().withColumn("_known", F.lit(True))
-        flagged = waiting.join(known, "transaction_id", "left")
+        flagged = waiting.join(known_ids(receipts, waiting), "transaction_id", "left")
         log.write(batch_id, {
             "appended": flagged.where(F.col("_known").isNotNull()).select(*CHECK_COLUMNS),
             "pending": flagged.where(F.col("_known").isNull()).select(*line_schema.fieldNames()),
