@@ -290,6 +290,21 @@ def conform_check_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.conform_check_feed(_t(spark, folder).check_feed).rows
 
 
+def receipt_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipt feed rows that were not loaded: unparseable rows with their
+    first failing column, and key conflicts."""
+    t = _t(spark, folder)
+    return feeds.load_receipt_feed(t.receipts, t.receipt_feed).quarantine
+
+
+def check_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Line feed rows that were not loaded: unparseable rows with their first
+    failing column, and orphans whose receipt is unknown after the header load."""
+    t = _t(spark, folder)
+    receipts = feeds.load_receipt_feed(t.receipts, t.receipt_feed).table
+    return feeds.load_check_feed(t.checks, receipts, t.check_feed).quarantine
+
+
 def load_receipt_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Enlarged receipts, committed to a fresh store and read back."""
     t = _t(spark, folder)

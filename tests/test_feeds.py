@@ -77,3 +77,17 @@ def test_load_is_idempotent(spark):
     assert [r.reason for r in loaded.quarantine.collect()] == ["orphan"]
     rerun = load_check_feed(loaded.table, first.table, lines, loaded.appended_positions)
     assert rerun.table.count() == 1
+
+
+def test_feed_positions_are_loaded_or_quarantined(spark, small):
+    from pyspark.sql import functions as F
+
+    from basketlens import jobs, read_tables
+
+    t = read_tables(spark, small)
+    positions = t.receipt_feed.select("feed_file", "feed_line").distinct().count()
+    loaded = jobs.load_receipt_feed(spark, small).count() - t.receipts.count()
+    quarantined = jobs.receipt_feed_quarantine(spark, small)
+    assert quarantined.select("feed_file", "feed_line").distinct().count() == quarantined.count()
+    assert loaded + quarantined.count() == positions
+    assert quarantined.where(F.col("column_name").isNull()).count() == 0
