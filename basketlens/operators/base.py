@@ -26,10 +26,12 @@ def analysis_instant_value(tables: Tables, as_of: dt.datetime | None = None) ->
     """
     if as_of is not None:
         return as_of
-    value = analysis_instant(tables).first()[0]
-    if value is None:
-        raise ValueError("analysis_date holds no instant")
-    return value
+    if "analysis_instant" not in tables.scalars:
+        value = analysis_instant(tables).first()[0]
+        if value is None:
+            raise ValueError("analysis_date holds no instant")
+        tables.scalars["analysis_instant"] = value
+    return tables.scalars["analysis_instant"]
 
 
 def owned_receipts(tables: Tables) -> DataFrame:

@@ -116,6 +116,8 @@ class Tables:
     folder: str | None = None
     overrides: dict[str, DataFrame] = field(default_factory=dict)
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    # Small values derived from the tables once per job, such as the analysis instant.
+    scalars: dict[str, object] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
