@@ -9,8 +9,6 @@ against the data (one small aggregate) or read the analysis instant.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +16,7 @@ from basketlens.operators import base, customers as cu, groups as gr, history as
 from basketlens.operators.marts import Marts
 from basketlens.plans import materialize, reports
 from basketlens.sources import delimited, feeds
+from basketlens.sources.scratch import work_folder
 from basketlens.sources.store import TableStore
 from basketlens.streaming import activity, loads
 from basketlens.streaming.batchlog import BatchLog
@@ -264,20 +263,6 @@ def cross_sell_offers_corrected(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ storage, feeds, reports
 
 
-def work_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job that writes tables.
-
-    It lies under the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``).  Only when the session names none - a local
-    or test session - is a private temporary folder set as checkpoint folder.
-    """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="basketlens-")
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex}"
-
-
 def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.check_integrity(_t(spark, folder))
 
