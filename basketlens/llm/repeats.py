@@ -36,7 +36,7 @@ LENGTH = 400
 CROWD = 1000
 ARRAY_BYTES = 1 << 20
 #: Rows of positions (40 bytes each) up to which they are sent to every task.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 200_000
 
 
 def _least(hashes: np.ndarray, width: int) -> np.ndarray:
