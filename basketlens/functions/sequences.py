@@ -101,6 +101,9 @@ def gap_summary(
     refer to the ``carry`` columns, which must be constant per key.
     """
     r = rows.where(F.col(t).isNotNull()).withColumn("_day", _day(F.col(t)))
+    # Without this the partitioning by key, left from a join, would do for the
+    # window, and one task would sort all days of a very busy key.
+    r = r.repartition(*key, "_day")
     in_day = Window.partitionBy(*key, "_day").orderBy(t)
     with_gap = r.withColumn("_gap", F.col(t) - F.lag(t).over(in_day))
     per_day = with_gap.groupBy(*key, *carry, "_day").agg(

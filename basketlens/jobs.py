@@ -267,12 +267,19 @@ def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.check_integrity(_t(spark, folder))
 
 
+def _conformed(spark: SparkSession, feed: str, typed: feeds.Conformed) -> DataFrame:
+    """Commit typed rows and quarantine together; the typed rows as stored."""
+    store = TableStore(spark, work_folder(spark, "conform"))
+    store.commit(feed, {"data": typed.rows, "quarantine": typed.quarantine})
+    return store.read(feed)
+
+
 def conform_receipt_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.conform_receipt_feed(_t(spark, folder).receipt_feed).rows
+    return _conformed(spark, "receipt_feed", feeds.conform_receipt_feed(_t(spark, folder).receipt_feed))
 
 
 def conform_check_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.conform_check_feed(_t(spark, folder).check_feed).rows
+    return _conformed(spark, "check_feed", feeds.conform_check_feed(_t(spark, folder).check_feed))
 
 
 def receipt_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,12 +298,12 @@ def check_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_receipt_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Enlarged receipts, committed to a fresh store and read back."""
+    """Receipts with the feed's new ones, which are committed to a fresh store."""
     t = _t(spark, folder)
     store = TableStore(spark, work_folder(spark, "load_receipt_feed"))
     loaded = feeds.load_receipt_feed(t.receipts, t.receipt_feed)
-    store.commit("receipts", {"data": loaded.table, "quarantine": loaded.quarantine})
-    return store.read("receipts")
+    store.commit("receipts", {"data": loaded.appended, "quarantine": loaded.quarantine})
+    return t.receipts.unionByName(store.read("receipts"))
 
 
 def load_check_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,12 +42,11 @@ def owned_receipts(tables: Tables) -> DataFrame:
 def lines(tables: Tables) -> DataFrame:
     """Receipt lines with their receipt, owner and product group, not priced.
 
-    checks -> receipts -> cards -> product_grid, all inner joins.  The product
-    grid is a fixed catalogue (a few thousand SKUs), so it is broadcast.
+    Receipts are joined to cards before the lines, so that the far larger
+    ``checks`` is shuffled once, by receipt, and never by card.
     """
     grid = tables.product_grid.select("sku_id", "group_id")
     return (
-        tables.checks.join(tables.receipts, "transaction_id", "inner")
-        .join(tables.cards, "customer_card_id", "inner")
-        .join(F.broadcast(grid), "sku_id", "inner")
+        tables.checks.join(owned_receipts(tables), "transaction_id", "inner")
+        .join(grid, "sku_id", "inner")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.ranking import cumulative_count
@@ -51,7 +51,7 @@ def _exact_average(activity: DataFrame) -> DataFrame:
     # every pair of distinct averages of realistic receipt counts.
     return activity.withColumn(
         "avg_exact",
-        F.try_divide(F.col("summ_total"), F.col("summ_count").cast("decimal(20,0)")),
+        F.try_divide(F.col("summ_total").cast("decimal(22,2)"), F.col("summ_count").cast("decimal(20,0)")),
     )
 
 
@@ -299,6 +299,19 @@ def _rank_cut(values: DataFrame, value: str, shares: tuple[float, ...], relative
     return [None if slot is None else qs[slot] for slot in slots]
 
 
+def _within_share(values: DataFrame, value: str, cut: float | None, share: float) -> Column:
+    """Whether a row's value lies in the lowest ``share`` of all rows.
+
+    Rows that tie with the cut value share the highest rank among them, so
+    they are in only if all of them fit.
+    """
+    if cut is None:
+        return F.lit(True)
+    v = F.col(value).cast("double")
+    rows = values.agg(F.count(F.lit(1)).alias("n"), F.count_if(v <= F.lit(cut)).alias("below")).first()
+    return v <= F.lit(cut) if rows["below"] <= share * rows["n"] else v < F.lit(cut)
+
+
 def approx_check_segment(tables: Tables, relative_error: float = 0.001, activity: DataFrame | None = None) -> DataFrame:
     """``check_segment`` with the rank cut points estimated by a quantile
     sketch instead of ranking the whole population, for very large customer
@@ -311,8 +324,7 @@ def approx_check_segment(tables: Tables, relative_error: float = 0.001, activity
     label = F.when(F.col("avg_exact").isNull(), F.lit("High"))
     if high_cut is not None:
         label = label.when(v >= F.lit(high_cut), "High")
-    low = F.lit(True) if low_cut is None else v <= F.lit(low_cut)
-    label = label.when(low, "Low").otherwise("Medium")
+    label = label.when(_within_share(act, "avg_exact", low_cut, 0.67), "Low").otherwise("Medium")
     return act.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
         F.col("avg_exact").cast("double").alias("customer_average_check"),
@@ -329,7 +341,7 @@ def approx_frequency_segment(
     often_cut, rarely_cut = _rank_cut(act, "freq_exact", (0.1, 0.67), relative_error)
     v = F.col("freq_exact").cast("double")
     label = F.when(F.col("freq_exact").isNull(), F.lit("Rarely"))
-    label = label.when(F.lit(True) if often_cut is None else v <= F.lit(often_cut), "Often")
+    label = label.when(_within_share(act, "freq_exact", often_cut, 0.1), "Often")
     if rarely_cut is not None:
         label = label.when(v >= F.lit(rarely_cut), "Rarely")
     label = label.otherwise("Occasionally")

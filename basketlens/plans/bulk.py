@@ -7,6 +7,8 @@ reference violation of the loaded tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators.integrity import check_integrity
@@ -14,19 +16,13 @@ from basketlens.sources import delimited
 from basketlens.tables import Tables
 
 
-def import_all_and_check(
-    spark: SparkSession,
-    targets: Tables,
-    folder: str,
-    fmt: str = "TSV",
-    separator: str = "\t",
-) -> tuple[Tables, DataFrame, DataFrame]:
-    """Append every base table of ``folder`` to the tables of ``targets``.
+def import_all_and_check(spark: SparkSession, target: str, folder: str, fmt: str = "TSV", separator: str = "\t") -> tuple[Tables, DataFrame, DataFrame]:
+    """Append every base table of ``folder`` to the Parquet tables in ``target``.
 
     Returns the loaded tables, (table_name, rows_loaded) and the integrity
-    report of the loaded tables.
+    report, which is also written to ``<target>/integrity_report-<run>.parquet``.
     """
-    current = {name: targets.table(name) for name in delimited.BASE_TABLES}
-    loaded, counts = delimited.import_all(spark, current, folder, fmt, separator)
-    tables = targets.with_tables(**loaded)
-    return tables, counts, check_integrity(tables)
+    loaded, counts = delimited.import_all(spark, target, folder, fmt, separator)
+    tables, path = Tables(spark, overrides=loaded), f"{target}/integrity_report-{uuid.uuid4().hex}.parquet"
+    check_integrity(tables).write.parquet(path)
+    return tables, counts, spark.read.parquet(path)

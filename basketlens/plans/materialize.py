@@ -68,27 +68,27 @@ def materialize_marts(
 
 
 def load_feeds(tables: Tables, store: TableStore) -> Tables:
-    """Append the tills' feeds to receipts and checks and commit both.
-
-    The enlarged receipts are committed first, then checks together with the
-    feed positions they absorbed.  A rerun starts from the committed tables,
-    so nothing is loaded twice: known receipts are key conflicts and loaded
-    line positions are skipped.  Quarantines are committed beside each table.
+    """Append the tills' feeds to receipts and checks.
+
+    Only the new rows are written, each load as a version of its own; the
+    tables are the base tables and all committed additions together.  Receipts
+    are committed first, then lines, each with the feed positions they came
+    from, which later loads pass over.  So a load repeated, or stopped between
+    the two commits and started again, adds nothing twice.  The latest
+    version's quarantine lists every feed row that is not loaded.
     """
-    receipts = store.read("receipts")
-    receipts = tables.receipts if receipts is None else receipts
-    checks = store.read("checks")
-    checks = tables.checks if checks is None else checks
-    positions = store.read("checks", "loaded_positions")
-
-    rec = load_receipt_feed(receipts, tables.receipt_feed)
-    store.commit("receipts", {"data": rec.table, "quarantine": rec.quarantine})
-    enlarged_receipts = store.read("receipts")
-
-    chk = load_check_feed(checks, enlarged_receipts, tables.check_feed, positions)
-    absorbed = chk.appended_positions if positions is None else positions.unionByName(chk.appended_positions)
-    store.commit("checks", {"data": chk.table, "quarantine": chk.quarantine, "loaded_positions": absorbed})
-    return tables.with_tables(receipts=enlarged_receipts, checks=store.read("checks"))
+
+    def grown(name: str, base: DataFrame) -> DataFrame:
+        added = store.read_all(name)
+        return base if added is None else base.unionByName(added)
+
+    rec = load_receipt_feed(grown("receipts", tables.receipts), tables.receipt_feed, store.read_all("receipts", "loaded_positions"))
+    store.commit("receipts", {"data": rec.appended, "quarantine": rec.quarantine, "loaded_positions": rec.appended_positions})
+    receipts = grown("receipts", tables.receipts)
+
+    chk = load_check_feed(tables.checks, receipts, tables.check_feed, store.read_all("checks", "loaded_positions"))
+    store.commit("checks", {"data": chk.appended, "quarantine": chk.quarantine, "loaded_positions": chk.appended_positions})
+    return tables.with_tables(receipts=receipts, checks=grown("checks", tables.checks))
 
 
 def refresh_marts_after_load(

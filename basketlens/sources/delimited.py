@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.sources.text import parse_any_time, parse_decimal, parse_id
+from basketlens.sources.text import blank_to_null, first_failure, parse_any_time, parse_decimal, parse_id
 from basketlens.tables import BASE_TABLES, SCHEMAS
 
 PRIMARY_KEYS: dict[str, str] = {
@@ -57,9 +57,32 @@ def _text_options(sep: str) -> dict[str, str]:
     }
 
 
+def _plain(field: T.StructField) -> Column:
+    """A decimal as digits with a point; other columns as they are."""
+    column = F.col(field.name)
+    if not isinstance(field.dataType, T.DecimalType) or not field.dataType.scale:
+        return column
+    scale = field.dataType.scale
+    digits = (F.abs(column) * F.lit(10**scale).cast(f"decimal({scale + 1},0)")).cast("decimal(38,0)").cast("string")
+    digits = F.when(F.length(digits) > scale, digits).otherwise(F.lpad(digits, scale + 1, "0"))
+    sign = F.when(column < 0, "-").otherwise("")
+    return F.when(column.isNotNull(), F.concat(sign, F.substring(digits, F.lit(1), F.length(digits) - scale), F.lit("."), F.right(digits, F.lit(scale))))
+
+
 def export_table(df: DataFrame, path: str, fmt: str = "TSV", separator: str = "\t") -> None:
-    """Write ``df`` as delimited text with a header under ``path``."""
-    df.write.mode("errorifexists").options(**_text_options(separator_for(fmt, separator))).csv(path)
+    """Write ``df`` as delimited text with a header under ``path``.
+
+    Decimals are written plainly, without exponents.  A line of nulls alone
+    would be blank and lost, so it gets ``""`` in the first column that is not
+    text, where that reads as null.
+    """
+    columns = {field.name: _plain(field) for field in df.schema.fields}
+    number = next((f.name for f in df.schema.fields if not isinstance(f.dataType, T.StringType)), None)
+    if number:
+        blank = F.coalesce(*(F.col(c).cast("string") for c in df.columns)).isNull()
+        columns[number] = F.when(blank, "").otherwise(columns[number].cast("string"))
+    columns = [c.alias(name) for name, c in columns.items()]
+    df.select(*columns).write.mode("errorifexists").options(**_text_options(separator_for(fmt, separator))).csv(path)
 
 
 def read_text_table(spark: SparkSession, path: str, table: str, fmt: str = "TSV", separator: str = "\t") -> DataFrame:
@@ -75,7 +98,8 @@ def read_text_table(spark: SparkSession, path: str, table: str, fmt: str = "TSV"
     return (
         spark.read.schema(schema)
         .options(**opts)
-        .option("multiLine", "true")
+        # Only text can hold a line feed; files without any are split among tasks.
+        .option("multiLine", any(isinstance(f.dataType, T.StringType) for f in SCHEMAS[table].fields))
         .option("mode", "FAILFAST")
         .option("enforceSchema", "true")
         .csv(path)
@@ -86,12 +110,13 @@ def _typed(field: T.StructField, text: Column) -> tuple[Column, Column]:
     dtype = field.dataType
     if isinstance(dtype, T.StringType):
         return text, F.lit(True)
+    text = blank_to_null(text)
     if isinstance(dtype, T.LongType):
-        return parse_id(F.trim(text))
+        return parse_id(text, signed=True)
     if isinstance(dtype, T.DecimalType):
-        return parse_decimal(F.trim(text), dtype.simpleString())
+        return parse_decimal(text, dtype.simpleString())
     if isinstance(dtype, T.TimestampNTZType):
-        return parse_any_time(F.trim(text))
+        return parse_any_time(text)
     raise TypeError(f"no text parser for {dtype}")
 
 
@@ -103,10 +128,7 @@ def type_text_table(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
         value, ok = _typed(field, F.col(field.name))
         values.append(value.alias(field.name))
         checks.append((field.name, ok))
-    failed = F.lit(None).cast("string")
-    for name, ok in reversed(checks):
-        failed = F.when(~ok, F.lit(name)).otherwise(failed)
-    staged = raw.select(*values, failed.alias("_failed"))
+    staged = raw.select(*values, first_failure(checks).alias("_failed"))
     return staged.drop("_failed"), staged
 
 
@@ -149,6 +171,22 @@ def import_table(
     return target.unionByName(typed.select(target.columns))
 
 
+def append_table(spark: SparkSession, target: str, table: str, path: str, fmt: str = "TSV", separator: str = "\t") -> DataFrame:
+    """Append a delimited file to the Parquet table at ``target``, which is made if absent.
+
+    Everything is checked first, as ``import_table`` does, and the rows are
+    committed together, so a failed import leaves the table as it was.
+    Returns the table as it is then.
+    """
+    home = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    there = home.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(home)
+    before = spark.read.schema(SCHEMAS[table]).parquet(target) if there else empty_table(spark, table)
+    import_table(spark, before, table, path, fmt, separator)
+    new, _ = type_text_table(read_text_table(spark, path, table, fmt, separator), table)
+    new.write.mode("append").parquet(target)
+    return spark.read.schema(SCHEMAS[table]).parquet(target)
+
+
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[table])
 
@@ -165,19 +203,15 @@ def export_all(tables, folder: str, fmt: str = "TSV", separator: str = "\t") ->
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
-def import_all(
-    spark: SparkSession, targets: dict[str, DataFrame], folder: str, fmt: str = "TSV", separator: str = "\t"
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Append every base table from ``<folder>/<table>.<fmt>``.
+def import_all(spark: SparkSession, target: str, folder: str, fmt: str = "TSV", separator: str = "\t") -> tuple[dict[str, DataFrame], DataFrame]:
+    """Append every base table from ``<folder>/<table>.<fmt>`` to ``<target>/<table>.parquet``.
 
-    Returns the loaded tables and (table_name, rows_loaded).  Foreign keys
+    Returns the tables after it and (table_name, rows_loaded).  Foreign keys
     are not enforced while loading; run ``check_integrity`` on the result.
     """
     loaded, counts = {}, []
     for name in BASE_TABLES:
         path = table_path(folder, name, fmt)
-        before = targets[name]
-        after = import_table(spark, before, name, path, fmt, separator)
-        loaded[name] = after
+        loaded[name] = append_table(spark, f"{target}/{name}.parquet", name, path, fmt, separator)
         counts.append((name, read_text_table(spark, path, name, fmt, separator).count()))
     return loaded, spark.createDataFrame(counts, "table_name string, rows_loaded bigint")

@@ -124,13 +124,16 @@ class Loaded:
     appended_positions: DataFrame | None = None
 
 
-def load_receipt_feed(receipts: DataFrame, feed: DataFrame) -> Loaded:
+def load_receipt_feed(receipts: DataFrame, feed: DataFrame, loaded_positions: DataFrame | None = None) -> Loaded:
     """New receipts of the feed appended to ``receipts``.
 
+    Feed positions loaded by earlier runs (``loaded_positions``) are passed
+    over, so loading a feed again adds nothing and reports no new conflicts.
+
     A typed row is a key conflict, and is not loaded, when its transaction id
     is already in ``receipts`` or sits on more than one feed position.
     """
-    typed = conform_receipt_feed(feed)
+    typed = conform_receipt_feed(feed if loaded_positions is None else feed.join(loaded_positions.select(*FEED_KEY), FEED_KEY, "left_anti"))
     per_id = typed.rows.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_positions"))
     flagged = (
         typed.rows.join(per_id, "transaction_id", "inner")

@@ -48,6 +48,11 @@ class TableStore:
             return None
         return self.spark.read.parquet(self.path(name, version, part))
 
+    def read_all(self, name: str, part: str = "data") -> DataFrame | None:
+        """The rows of every committed version together: a table that grows by additions."""
+        paths = [self.path(name, n, part) for n, committed in self._versions(name) if committed]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def commit(self, name: str, parts: dict[str, DataFrame]) -> int:
         """Write every part to a new version folder, then mark it committed."""
         existing = self._versions(name)

@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
-NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+# ``\z`` is the very end of a text; ``$`` would also match before a last line feed.
+DIGITS = r"^[0-9]+\z"
+SIGNED = r"^-?[0-9]+\z"
+NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Receipt times from the tills: day first with seconds (one- or two-digit
 # hour), or year first without seconds.
-DAY_FIRST = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
-YEAR_FIRST = r"^([0-9]{4})\.([0-9]{2})\.([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"
+DAY_FIRST = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-5][0-9])\z"
+YEAR_FIRST = r"^([0-9]{4})\.([0-9]{2})\.([0-9]{2}) ([0-9]{1,2}):([0-9]{2})\z"
 # Timestamps as Spark writes them in delimited exports.
-ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]{1,6})?)$"
+ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9](\.[0-9]{1,6})?)\z"
 
 
 def blank_to_null(text: Column) -> Column:
@@ -26,8 +28,8 @@ def blank_to_null(text: Column) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
-def parse_id(text: Column) -> tuple[Column, Column]:
-    value = F.when(text.rlike(DIGITS), text.try_cast("long"))
+def parse_id(text: Column, signed: bool = False) -> tuple[Column, Column]:
+    value = F.when(text.rlike(SIGNED if signed else DIGITS), text.try_cast("long"))
     return value, text.isNull() | value.isNotNull()
 
 
@@ -36,7 +38,7 @@ def parse_decimal(text: Column, dtype: str, max_scale: int | None = None) -> tup
     ``max_scale`` more fraction digits than that fail instead of rounding."""
     fits = text.rlike(NUMBER)
     if max_scale is not None:
-        fraction = F.regexp_extract(text, r"\.([0-9]+)$", 1)
+        fraction = F.regexp_extract(text, r"\.([0-9]+)\z", 1)
         fits = fits & (F.length(fraction) <= F.lit(max_scale))
     value = F.when(fits, text.try_cast(dtype))
     return value, text.isNull() | value.isNotNull()

@@ -14,6 +14,8 @@ failure writes nothing twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,7 +81,8 @@ def stream_check_feed_load(
 ) -> tuple[DataFrame, DataFrame]:
     """Run the line feed stream to its end against ``receipts`` (which may
     still grow while lines arrive); returns the enlarged checks and the
-    orphan lines left pending at the end."""
+    orphan lines left at the end, which are also written to a folder
+    ``orphans-<run>`` beside the log's batches."""
     spark = base_checks.sparkSession
     line_schema = conform_check_feed(spark.createDataFrame([], FEED_SCHEMAS["check_feed"])).rows.schema
 
@@ -105,9 +108,14 @@ def stream_check_feed_load(
         })
 
     run_to_end(feed, handle, checkpoint)
-    checks = base_checks.select(*CHECK_COLUMNS).unionByName(log.read("appended", SCHEMAS["checks"]))
-    pending = log.committed_paths("pending")
-    orphans = (
-        spark.read.schema(line_schema).parquet(pending[-1]) if pending else spark.createDataFrame([], line_schema)
-    )
+    # Headers may have come after the last line file.  These lines stay in the
+    # pending set, so that the next run's first batch stores them once.
+    left = log.committed_paths("pending")
+    pending = spark.read.schema(line_schema).parquet(left[-1]) if left else spark.createDataFrame([], line_schema)
+    flagged = pending.join(known_ids(receipts, pending), "transaction_id", "left")
+    late = flagged.where(F.col("_known").isNotNull()).select(*CHECK_COLUMNS)
+    orphans = flagged.where(F.col("_known").isNull()).select(*line_schema.fieldNames())
+    reasons = orphans.select(*FEED_KEY, "loaded_at", F.lit("orphan").alias("reason"), F.lit("transaction_id").alias("column_name"))
+    reasons.write.parquet(f"{log.root}/orphans-{uuid.uuid4().hex}")
+    checks = base_checks.select(*CHECK_COLUMNS).unionByName(log.read("appended", SCHEMAS["checks"])).unionByName(late)
     return checks, orphans

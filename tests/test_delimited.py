@@ -40,3 +40,31 @@ def test_import_rejects_unparseable_field(spark, tmp_path):
     df.write.option("header", "true").option("sep", "\t").csv(path)
     with pytest.raises(ValueError):
         delimited.import_table(spark, delimited.empty_table(spark, "product_grid"), "product_grid", path)
+
+
+def test_every_odd_number_survives(spark, tmp_path):
+    """Made-up lines with quantities that are often written with exponents, and a negative id."""
+    from decimal import Decimal
+
+    rows = [(-5, 1, Decimal(q), Decimal("1.00"), None, Decimal("-0.05")) for q in ("0", "0.0000001", "-0.5", "1234567890.0123456789")]
+    df = spark.createDataFrame([*rows, (None,) * 6], SCHEMAS["checks"])
+    path = os.path.join(tmp_path, "checks.tsv")
+    delimited.export_table(df, path)
+    assert not any("E" in line for line in spark.read.text(path).toPandas()["value"][1:] if "_" not in line)
+    back = delimited.import_table(spark, delimited.empty_table(spark, "checks"), "checks", path)
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_all_tables_with_odd_rows_come_back(spark, data_dir, tmp_path):
+    from basketlens import read_tables
+    from basketlens.plans.bulk import import_all_and_check
+
+    tables = read_tables(spark, os.path.join(data_dir, "odd"))
+    counts = {r[0]: r[1] for r in delimited.export_all(tables, str(tmp_path / "text")).collect()}
+    loaded, imported, report = import_all_and_check(spark, str(tmp_path / "tables"), str(tmp_path / "text"))
+    assert {r[0]: r[1] for r in imported.collect()} == counts
+    assert report.columns
+    for name in delimited.BASE_TABLES:
+        before, after = tables.table(name), loaded.table(name).select(*tables.table(name).columns)
+        assert before.count() == counts[name]
+        assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty(), name

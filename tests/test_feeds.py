@@ -91,3 +91,29 @@ def test_feed_positions_are_loaded_or_quarantined(spark, small):
     assert quarantined.select("feed_file", "feed_line").distinct().count() == quarantined.count()
     assert loaded + quarantined.count() == positions
     assert quarantined.where(F.col("column_name").isNull()).count() == 0
+
+
+def test_times_and_ids_must_fit_exactly(spark):
+    """Made-up texts just beside the accepted forms."""
+    from pyspark.sql import functions as F
+
+    from basketlens.sources.text import parse_id, parse_till_time
+
+    rows = spark.createDataFrame([("2\n", "01.02.2024 10:10:60"), ("-2", "01.02.2024 10:10:59\n"), ("2", "01.02.2024 10:10:59")], "id string, time string")
+    found = rows.select(parse_id(F.col("id"))[1], parse_till_time(F.col("time"))[1]).collect()
+    assert [tuple(r) for r in found] == [(False, False), (False, False), (True, True)]
+
+
+def test_second_load_changes_nothing(spark, small, tmp_path):
+    from basketlens import read_tables
+    from basketlens.plans.materialize import load_feeds
+    from basketlens.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    tables = read_tables(spark, small)
+    sizes = []
+    for _ in range(2):
+        loaded = load_feeds(tables, store)
+        sizes.append([loaded.receipts.count(), loaded.checks.count(), store.read("receipts", "quarantine").count(), store.read("checks", "quarantine").count()])
+    assert sizes[0] == sizes[1]
+    assert store.read("receipts").count() == 0
