@@ -33,7 +33,7 @@ WORDS = {
     NEGATION: "not no never isn't aren't don't pas jamais aucun non nicht kein keine nie niemals nunca jamás tampoco",
     REPORT: "said says wrote writes called calls claimed reported quoted dit disait écrit selon sagte sagt schrieb angeblich dijo dice escribió según",
 }
-CLAUSE_END = re.compile(rb"[.!?;:\n]")
+CLAUSE_END = re.compile(rb"[.!?;\n]")
 
 PREFIXES = (4, 5, 6)
 LEAST_TEXTS = 4
@@ -71,10 +71,12 @@ def grammar() -> tuple[np.ndarray, np.ndarray]:
     offence |= {(0, TARGET): (1, 0.0), (0, THREAT): (2, 0.0), (1, TARGET): (1, 0.0), (1, THREAT): (0, 1.0), (2, THREAT): (2, 0.0), (2, TARGET): (1, 1.0)}
     offence |= {(s, END): (0, 0.0) for s in range(3)}
     addressed: Arcs = {(0, TARGET): (1, 1.0), (1, INSULT): (1, 1.5), (1, END): (0, 1.0)}
-    # A negation reaches over two words.
-    negated: Arcs = {(s, NEGATION): (3, 1.0) for s in range(4)} | {(s, k): (s - 1, 0.6 if k in (INSULT, THREAT) else 1.0) for s in (1, 2, 3) for k in (OTHER, INSULT, THREAT, TARGET, REPORT)}
-    negated |= {(s, END): (0, 1.0) for s in range(4)}
-    reported: Arcs = {(0, REPORT): (1, 1.0), (1, INSULT): (1, 0.6), (1, THREAT): (1, 0.6), (1, END): (0, 1.0)}
+    # A threat may be completed by its target only, so these weigh targets too; alone, a target counts nothing.
+    offences = (INSULT, THREAT, TARGET)
+    # A negation reaches over two words, and from a threat on over two more.
+    negated: Arcs = {(s, k): (s - 1, 0.6 if k in offences else 1.0) for s in (1, 2, 3) for k in (OTHER, INSULT, TARGET, REPORT)}
+    negated |= {(s, THREAT): (3, 0.6) for s in (1, 2, 3)} | {(s, NEGATION): (3, 1.0) for s in range(4)} | {(s, END): (0, 1.0) for s in range(4)}
+    reported: Arcs = {(0, REPORT): (1, 1.0), (1, END): (0, 1.0)} | {(1, k): (1, 0.6) for k in offences}
     _, after, weight = compose(offence, addressed, negated, reported)
     return after, weight
 
