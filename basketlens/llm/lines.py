@@ -47,10 +47,10 @@ def _key(line: Column) -> Column:
 def frequent_lines(pages: DataFrame, site: str, text: str, ratio: float, least_pages: int) -> DataFrame:
     """For each site with any: ``site`` and ``common``, the keys of lines on more than ``ratio`` of its pages."""
     rows = pages.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.array_distinct(F.transform(_lines(F.col(text)), _key)).alias("keys"))
-    counted = rows.select("site", F.explode(F.array_append(F.array_remove("keys", 0), F.lit(None).cast("long"))).alias("key")).groupBy("site", "key").count()
-    # The row without a key counts the site's pages.
-    pages_of = counted.where("key is null").select("site", F.col("count").alias("pages"))
-    common = counted.where((F.col("key").isNotNull()) & (F.col("count") >= least_pages)).join(pages_of, "site").where(F.col("count") > ratio * F.col("pages"))
+    counted = rows.select("site", F.explode(F.array_remove("keys", 0)).alias("key")).groupBy("site", "key").count()
+    # Counting pages apart spares their texts another reading.
+    pages_of = pages.groupBy(F.col(site).alias("site")).agg(F.count("*").alias("pages"))
+    common = counted.where(F.col("count") >= least_pages).join(pages_of, "site").where(F.col("count") > ratio * F.col("pages"))
     return common.groupBy("site").agg(F.collect_list("key").alias("common"))
 
 
