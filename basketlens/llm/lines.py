@@ -14,10 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.sources.scratch import checkpoint_root
+
 RATIO = 0.05
 LEAST_PAGES = 5
 #: A page with more than this share of its text in boilerplate is a copy of others, not a page with a frame.
 COPY_SHARE = 0.5
+#: Boilerplate lines of all sites (8 bytes each) up to which every task gets them.
+BROADCAST_LINES = 2_000_000
 BLOCK_TAGS = "p|div|li|ul|ol|h[1-6]|tr|table|br|hr|nav|header|footer|article|section|title|head|body|form|blockquote|pre"
 
 
@@ -67,7 +71,12 @@ def without_boilerplate(pages: DataFrame, site: str, *, text: str = "text", rati
     """
     pages = pages.drop("lines_dropped")
     names = pages.columns
-    common = frequent_lines(pages, site, text, ratio, least_pages).withColumnRenamed("site", "__site")
+    checkpoint_root(pages.sparkSession)
+    common = frequent_lines(pages, site, text, ratio, least_pages).withColumnRenamed("site", "__site").checkpoint()
+    # A large site's pages need not meet in one place while the lists are small;
+    # beyond that, a plain stored side leaves Spark free to split them.
+    if (common.agg(F.sum(F.size("common"))).first()[0] or 0) <= BROADCAST_LINES:
+        common = F.broadcast(common)
     rows = pages.join(common, F.col(site) == F.col("__site"), "left")
     lines = _lines(F.col(text))
     kept = F.filter(lines, lambda x: ~F.array_contains("common", _key(x)))
