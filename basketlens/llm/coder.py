@@ -35,8 +35,8 @@ class Model:
     def __init__(self, lanes: int, vocabulary: int):
         self.vocabulary = vocabulary
         self.previous, self.older = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        self.after_one, self.hits_one = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, np.int64)
-        self.after_two, self.hits_two = np.zeros(1 << PAIR_BITS, np.int64), np.zeros(1 << PAIR_BITS, np.int64)
+        # The id that came last, times RECORDS, plus its record of hits.
+        self.after_one, self.after_two = np.zeros(vocabulary, np.int32), np.zeros(1 << PAIR_BITS, np.int32)
         self.counts, self.recent = np.zeros(vocabulary, np.int64), []
         self.right = np.zeros((2, RECORDS * RECORDS))
         self.seen = np.full(RECORDS * RECORDS, 1e-9)
@@ -57,8 +57,9 @@ class Model:
 
     def predict(self) -> None:
         self.pair = ((self.older * 0x9E3779B1 + self.previous * 0x85EBCA6B) >> 7) & ((1 << PAIR_BITS) - 1)
-        self.one, self.two = self.after_one[self.previous], self.after_two[self.pair]
-        self.record_one, self.record_two = self.hits_one[self.previous], self.hits_two[self.pair]
+        one, two = self.after_one[self.previous].astype(np.int64), self.after_two[self.pair].astype(np.int64)
+        self.one, self.two = one // RECORDS, two // RECORDS
+        self.record_one, self.record_two = one % RECORDS, two % RECORDS
         self.record = record = self.record_two * RECORDS + self.record_one
         self.w0 = self.weight_none[record]
         self.w1, self.w2 = self.weight_one[record] << SCALE_BITS, self.weight_two[record] << SCALE_BITS
@@ -74,15 +75,11 @@ class Model:
             self.inverse = np.full(1 << SCALE_BITS, self.vocabulary - 1)
             self.inverse[: self.below[-1]] = np.repeat(np.arange(self.vocabulary), self.shares)
         low, high = np.minimum(self.one, self.two), np.maximum(self.one, self.two)
-        begin, share = self.span(low)
-        last, last_share = self.span(high)
-        # Past a predicted id, its weight is taken off; what remains is order 0's alone.
-        past, far = at >= begin + share, at >= last + last_share
-        w_low = share - self.w0 * self.shares[low]
-        w_high = (last_share - self.w0 * self.shares[high]) * (low != high)
-        ids = self.inverse[np.minimum((at - w_low * past - w_high * far).astype(U32) // self.w0.astype(U32), (1 << SCALE_BITS) - 1)]
-        ids = np.where((at >= begin) & ~past, low, ids)
-        return np.where((at >= last) & ~far, high, ids)
+        w_low = np.where(self.one < self.two, self.w1, self.w2)
+        # Take off the part of each predicted id's weight that lies before the point; order 0's scale remains.
+        for id, weight in (low, w_low), (high, self.w1 + self.w2 - w_low):
+            at = at - np.minimum(np.maximum(at - self.w0 * self.below[id], 0), weight)
+        return self.inverse[np.minimum(at.astype(U32) // self.w0.astype(U32), (1 << SCALE_BITS) - 1)]
 
     def learn(self, ids: np.ndarray) -> None:
         two, one = self.two == ids, self.one == ids
@@ -90,10 +87,8 @@ class Model:
         self.seen += np.bincount(self.record, minlength=n)
         self.right[0] += np.bincount(self.record[two], minlength=n)
         self.right[1] += np.bincount(self.record[one & ~two], minlength=n)
-        self.hits_two[self.pair] = np.minimum(self.record_two + 1, RECORDS - 1) * two
-        self.hits_one[self.previous] = np.minimum(self.record_one + 1, RECORDS - 1) * one
-        self.after_two[self.pair] = ids
-        self.after_one[self.previous] = ids
+        self.after_two[self.pair] = ids * RECORDS + np.minimum(self.record_two + 1, RECORDS - 1) * two
+        self.after_one[self.previous] = ids * RECORDS + np.minimum(self.record_one + 1, RECORDS - 1) * one
         self.recent.append(ids)
         self.older, self.previous = self.previous, ids
         self.step += 1

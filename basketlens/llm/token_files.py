@@ -7,11 +7,13 @@ document's id and length, and the block's place.  Any block can be read alone.
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -26,56 +28,92 @@ BLOCK_IDS = 1 << 20
 BLOCKS = "part int, before long, docs array<long>, sizes array<long>, ids binary"
 #: Different words whose ids a worker remembers; beyond it, it starts anew.
 REMEMBERED = 4_000_000
+#: Which bytes are ASCII letters or digits, and which are ASCII punctuation.
+ALNUM, MARK = (np.isin(np.arange(256), list(x.encode())) for x in (string.ascii_letters + string.digits, string.punctuation))
 
 
 class Words:
     """Ids of whole texts, with each different word sent to the tokenizer once.
 
     This needs a tokenizer that drops white space and never joins words across
-    it; :func:`word_tokenizer` tests that.
+    it; :func:`word_tokenizer` tests that.  Where the tokenizer ignores case,
+    or always splits a word before a punctuation mark, so does the list of
+    words, which makes it much shorter.
     """
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
+        split, normal = self.tokenizer.pre_tokenizer, self.tokenizer.normalizer
+        marks = string.punctuation
+        self.apart = split is not None and all(split.pre_tokenize_str(f"{a}{m}a")[0][1] == (0, 1) for a in "a7" for m in marks)
+        self.ignores_case = normal is not None and normal.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+        self.special = [x.content.lower().encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for x, i in vocabulary.items() if suffix and x.endswith(suffix)]] = True
         self.forget()
 
+    def words(self, rows: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """As :meth:`Texts.words`, with punctuation after a letter or digit as a word of its own.
+
+        Special tokens depend on case and hold punctuation, so texts with one keep their words.
+        """
+        raw = rows.data.tobytes().lower()
+        plain = not any(x in raw for x in self.special)
+        data, starts, ends, first = rows.words(SPACES, lower=self.ignores_case and plain)
+        if self.apart and plain:
+            after = np.flatnonzero(ALNUM[data[:-1]] & MARK[data[1:]]) + 1
+            starts, ends = np.sort(np.append(starts, after), kind="stable"), np.sort(np.append(ends, after), kind="stable")
+            first = np.append(np.searchsorted(starts, rows.starts), len(starts))
+        return data, starts, ends, first
+
     def forget(self) -> None:
         self.hashes, self.at, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def known(self, hashes: np.ndarray) -> np.ndarray:
+        """Which words are remembered."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] == hashes
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        letters = np.array([x.isalpha() for x in words]) & self.ends_word.any()
+        ids, last = self.joined([x for x, alone in zip(words, letters, strict=True) if alone])
+        if len(last) != letters.sum():
+            letters[:], ids, last = False, ids[:0], last[:0]
+        rest = [x.ids for x in self.tokenizer.encode_batch_fast([x for x, alone in zip(words, letters, strict=True) if not alone], add_special_tokens=False)]
+        sizes = np.append(np.diff(last, prepend=-1), np.array([len(x) for x in rest], np.int64))
+        hashes = np.concatenate([self.hashes, hashes[letters], hashes[~letters]])
+        by = np.argsort(hashes)
+        self.at = np.append(self.at, len(self.ids) + np.cumsum(sizes) - sizes)[by]
+        self.sizes, self.hashes = np.append(self.sizes, sizes)[by], hashes[by]
+        self.ids = np.concatenate([self.ids, ids, np.array([i for x in rest for i in x], np.uint32)])
+
+    def joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many words sent as one text, which is faster, and where ids that end a word are."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        return ids, np.flatnonzero(self.ends_word[ids])
+
     def encode(self, rows: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All rows' ids, and how many each has."""
-        data, starts, ends, first = rows.words(SPACES, lower=False)
+        data, starts, ends, first = self.words(rows)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(rows), np.int64)
-        hashes = Rolling(data).spans(starts, ends)
-        order = np.argsort(hashes)
-        ordered = hashes[order]
-        new = np.append(True, ordered[1:] != ordered[:-1])
-        distinct, example = ordered[new], order[new]
-        which = np.empty(len(hashes), np.int64)
-        which[order] = np.cumsum(new) - 1
-
-        place = np.searchsorted(self.hashes, distinct)
-        known = np.zeros(len(distinct), bool)
-        inside = place < len(self.hashes)
-        known[inside] = self.hashes[place[inside]] == distinct[inside]
+        which, distinct = pd.factorize(Rolling(data).spans(starts, ends))
+        known = self.known(distinct)
         if not known.all():
             if len(self.hashes) > REMEMBERED:
                 self.forget()
                 known[:] = False
-            raw = data.tobytes()
-            words = [raw[a:b].decode() for a, b in zip(starts[example[~known]].tolist(), ends[example[~known]].tolist(), strict=True)]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            sizes = np.array([len(x) for x in found])
-            hashes_now = np.append(self.hashes, distinct[~known])
-            by = np.argsort(hashes_now)
-            self.at = np.append(self.at, len(self.ids) + np.cumsum(sizes) - sizes)[by]
-            self.sizes = np.append(self.sizes, sizes)[by]
-            self.ids = np.append(self.ids, np.array([i for x in found for i in x], np.uint32))
-            self.hashes = hashes_now[by]
-            place = np.searchsorted(self.hashes, distinct)
+            example = np.empty(len(distinct), np.int64)
+            example[which] = np.arange(len(which))
+            raw, new = data.tobytes(), example[~known]
+            words = [raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
+            self.learn(distinct[~known], words)
+        place = np.searchsorted(self.hashes, distinct)
         sizes = self.sizes[place][which]
         ends_out = np.cumsum(sizes)
         source = np.repeat(self.at[place][which] - (ends_out - sizes), sizes) + np.arange(ends_out[-1])
