@@ -7,6 +7,7 @@ document's id and length, and the block's place.  Any block can be read alone.
 
 from __future__ import annotations
 
+import os
 import string
 import zlib
 from collections.abc import Iterator
@@ -28,8 +29,10 @@ BLOCK_IDS = 1 << 20
 BLOCKS = "part int, before long, docs array<long>, sizes array<long>, ids binary"
 #: Different words whose ids a worker remembers; beyond it, it starts anew.
 REMEMBERED = 4_000_000
-#: Which bytes are ASCII letters or digits, and which are ASCII punctuation.
-ALNUM, MARK = (np.isin(np.arange(256), list(x.encode())) for x in (string.ascii_letters + string.digits, string.punctuation))
+#: Words that go to the tokenizer as one text.
+JOINED = 200
+#: 1 for the bytes of ASCII letters and digits, 2 for ASCII punctuation.
+KINDS = sum(k * np.isin(np.arange(256), list(x.encode())).astype(np.uint8) for k, x in ((1, string.ascii_letters + string.digits), (2, string.punctuation)))
 
 
 class Words:
@@ -42,6 +45,8 @@ class Words:
     """
 
     def __init__(self, file: str):
+        # Spark has a task on each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
@@ -64,7 +69,8 @@ class Words:
         plain = not any(x in raw for x in self.special)
         data, starts, ends, first = rows.words(SPACES, lower=self.ignores_case and plain)
         if self.apart and plain:
-            after = np.flatnonzero(ALNUM[data[:-1]] & MARK[data[1:]]) + 1
+            kinds = KINDS[data]
+            after = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
             starts, ends = np.sort(np.append(starts, after), kind="stable"), np.sort(np.append(ends, after), kind="stable")
             first = np.append(np.searchsorted(starts, rows.starts), len(starts))
         return data, starts, ends, first
@@ -79,22 +85,27 @@ class Words:
         return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] == hashes
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        """Remember the ids of new words."""
-        letters = np.array([x.isalpha() for x in words]) & self.ends_word.any()
-        ids, last = self.joined([x for x, alone in zip(words, letters, strict=True) if alone])
-        if len(last) != letters.sum():
-            letters[:], ids, last = False, ids[:0], last[:0]
-        rest = [x.ids for x in self.tokenizer.encode_batch_fast([x for x, alone in zip(words, letters, strict=True) if not alone], add_special_tokens=False)]
+        """Remember the ids of new words, given in ascending order of their hashes."""
+        # Words of letters alone come first: each ends with one id that ends a word.
+        alone = np.array([x.isalpha() for x in words]) & self.ends_word.any()
+        order = np.argsort(~alone, kind="stable")
+        words, letters = [words[i] for i in order.tolist()], int(alone.sum())
+        ids, last = self.joined(words[:letters])
+        if len(last) != letters:
+            letters, ids, last = 0, ids[:0], last[:0]
+        rest = [x.ids for x in self.tokenizer.encode_batch_fast(words[letters:], add_special_tokens=False)]
         sizes = np.append(np.diff(last, prepend=-1), np.array([len(x) for x in rest], np.int64))
-        hashes = np.concatenate([self.hashes, hashes[letters], hashes[~letters]])
-        by = np.argsort(hashes)
-        self.at = np.append(self.at, len(self.ids) + np.cumsum(sizes) - sizes)[by]
-        self.sizes, self.hashes = np.append(self.sizes, sizes)[by], hashes[by]
+        by = np.argsort(order)
+        place = np.searchsorted(self.hashes, hashes)
+        self.at = np.insert(self.at, place, (len(self.ids) + np.cumsum(sizes) - sizes)[by])
+        self.sizes, self.hashes = np.insert(self.sizes, place, sizes[by]), np.insert(self.hashes, place, hashes)
         self.ids = np.concatenate([self.ids, ids, np.array([i for x in rest for i in x], np.uint32)])
 
     def joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of many words sent as one text, which is faster, and where ids that end a word are."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        """The ids of words sent many to a text, which is faster, and where ids that end a word are."""
+        lines = [" ".join(words[i : i + JOINED]) for i in range(0, len(words), JOINED)]
+        found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(x.ids, np.uint32) for x in found)])
         return ids, np.flatnonzero(self.ends_word[ids])
 
     def encode(self, rows: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -103,6 +114,9 @@ class Words:
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(rows), np.int64)
         which, distinct = pd.factorize(Rolling(data).spans(starts, ends))
+        # In order, the words are looked up side by side in memory.
+        order = np.argsort(distinct)
+        distinct, which = distinct[order], np.argsort(order)[which]
         known = self.known(distinct)
         if not known.all():
             if len(self.hashes) > REMEMBERED:
