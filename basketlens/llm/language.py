@@ -1,17 +1,20 @@
 """Select text like a target collection by cross-entropy difference.
 
-Two bigram models, one of the target texts and one of the background, share a
-vocabulary: words are numbered by a hash, pairs of words too, so each model is
-two tables of counts of a fixed size, whatever the collections' size.  Counts
-cover every word of every text.  A document's score is the mean over its
-words of the loss under the target model less that under the background
-model: the lower, the more it reads like the target.
+Two bigram models, one of the target texts and one of the background, count
+every word and every pair of neighbours of every text.  A document's score is
+the mean over its words of the loss under the target model less that under
+the background model: the lower, the more it reads like the target.
+
+Words and pairs ("grams") are known by 63-bit hashes, and their counts are a
+stored table that grows with the collections.  Grams with more than a fixed
+share of all occurrences can only be so many, so every task gets their counts.
+The counts of the others are joined to the documents that hold them; as none of
+them is common, no key is large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,97 +22,124 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.text import PUNCTUATION, Rolling, Texts, mix, texts
+from basketlens.sources.scratch import work_folder
 
-WORD_BITS, PAIR_BITS = 17, 20
-#: Counts travel in slices of this many, so that a sum never needs a whole table in one task.
-SLICE = 1 << 12
-SLOTS = (1 << WORD_BITS) + (1 << PAIR_BITS)
+#: A gram is frequent with more than one in this many of all occurrences.
+FREQUENT = 1 << 22
 PAIR_SHARE = 0.7
 
 
-def word_slots(rows: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's slot, the slot of it with the word before (the row's start counts as one), and the rows' first words."""
+def grams(rows: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word (an even number), each pair of neighbours in a row (odd), the index of each pair's second word, and the rows' first words."""
     data, starts, ends, first = rows.words(PUNCTUATION)
     words = Rolling(data).spans(starts, ends)
-    before = np.append(np.uint64(0), words[:-1]) if len(words) else words
-    before[first[:-1][np.diff(first) > 0]] = 0
-    pairs = mix(words + before * np.uint64(0x9E3779B97F4A7C15))
-    return (words >> np.uint64(64 - WORD_BITS)).astype(np.int64), (1 << WORD_BITS) + (pairs >> np.uint64(64 - PAIR_BITS)).astype(np.int64), first
+    follows = np.ones(len(words), bool)
+    follows[first[:-1][np.diff(first) > 0]] = False
+    second = np.flatnonzero(follows)
+    pairs = mix(words[second] + words[second - 1] * np.uint64(0x9E3779B97F4A7C15))
+    return (words & ~np.uint64(1)).view(np.int64), (pairs | np.uint64(1)).view(np.int64), second, first
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(SLOTS, np.int64)
     for chunk in texts(batches):
-        words, pairs, _ = word_slots(chunk)
-        total += np.bincount(words, minlength=SLOTS)
-        total += np.bincount(pairs, minlength=SLOTS)
-    slices = total.reshape(-1, SLICE)
-    used = np.flatnonzero(slices.any(axis=1))
-    # Most counts of one task are small, and small numbers pack well.
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([x.tobytes() for x in slices[used].astype(np.uint32)], pa.binary())], ["slice", "counts"])
-
-
-def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds up slices as they come; holds one sum for each slice of the partition."""
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for k, counts in zip(batch.column("slice").to_pylist(), batch.column("counts"), strict=True):
-            total[k] = total.get(k, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["slice", "counts"])
-
-
-def ngram_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """How often each word and pair slot occurs in all texts: about a million numbers for any input."""
-    rows = docs.select(F.col(text).alias("text")).mapInArrow(_count, "slice int, counts binary").repartition("slice").mapInArrow(_sum, "slice int, counts binary")
-    total = np.zeros((SLOTS // SLICE, SLICE), np.int64)
-    for row in rows.toLocalIterator():
-        total[row["slice"]] = np.frombuffer(row["counts"], np.int64)
-    return total.ravel()
-
-
-@dataclass
-class Model:
-    """Word probabilities, and the logarithm's other part: pair counts over the counts of the first word."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-    firsts: np.ndarray
-
-    @classmethod
-    def of(cls, counts: np.ndarray) -> Model:
-        words = counts[: 1 << WORD_BITS]
-        return cls((((words + 1) / (words.sum() + len(words)))).astype(np.float32), counts.astype(np.float32), np.maximum(words, 1).astype(np.float32))
-
-    def loss(self, words: np.ndarray, pairs: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Of each word, in nats; ``before`` is the slot of the word before, or -1 at a row's start."""
-        share = np.where(before >= 0, PAIR_SHARE, 0).astype(np.float32)
-        follow = np.minimum(self.pairs[pairs] / self.firsts[before], 1)
-        return -np.log(share * follow + (1 - share) * self.words[words])
-
-
-def score_difference(docs: DataFrame, target: DataFrame, background: DataFrame, *, text: str = "text") -> DataFrame:
+        words, pairs, _, _ = grams(chunk)
+        found, counts = np.unique(np.concatenate([words, pairs]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts.astype(np.int64))], ["gram", "n"])
+
+
+def gram_counts(target: DataFrame, background: DataFrame, others: DataFrame | None, text: str) -> DataFrame:
+    """How often each gram of the three collections occurs in the first two: ``gram``, ``target`` and ``background``."""
+    n, none, parts = F.col("n"), F.lit(0).cast("long"), []
+    for docs, counts in ((target, (n, none)), (background, (none, n)), (others, (none, none))):
+        if docs is not None:
+            found = docs.select(F.col(text).alias("text")).mapInArrow(_count, "gram long, n long")
+            parts.append(found.select("gram", counts[0].alias("target"), counts[1].alias("background")))
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.union(part)
+    return every.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+
+
+def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values the sorted table holds, and where."""
+    if not len(table):
+        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return table[at] == values, at
+
+
+def _loss(words: np.ndarray, pairs: np.ndarray, second: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+    """Of each word, in nats, from the counts of the words and pairs; a row's first word has no pair."""
+    chance = (words + 1) / (total + vocabulary)
+    chance[second] = PAIR_SHARE * pairs / np.maximum(words[second - 1], 1) + (1 - PAIR_SHARE) * chance[second]
+    return -np.log(chance)
+
+
+def score_difference(docs: DataFrame, target: DataFrame, background: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row and column of ``docs`` with ``target_loss``, ``background_loss`` and their difference ``loss_difference`` added.
 
     Losses are means over the text's words, in nats.  Columns of these names
     are replaced.  Texts that are null or without words have null losses.
     With an empty target or background all words are equally likely there.
-    ``target`` and ``background`` need a column ``text``.
+    ``target`` and ``background`` need a column ``text``.  ``id`` only spreads
+    the rows over the tasks; it need not be unique.
     """
     added = ["target_loss", "background_loss", "loss_difference"]
+    others = None if docs.sameSemantics(background) else docs
     docs = docs.drop(*added)
     names = docs.columns
-    models = [Model.of(ngram_counts(x, text)) for x in (target, background)]
+    folder = work_folder(docs.sparkSession, "grams")
+    gram_counts(target, background, others, text).write.parquet(folder)
+    counts = docs.sparkSession.read.parquet(folder)
+    is_word, both = F.col("gram").bitwiseAND(F.lit(1).cast("long")) == 0, F.col("target") + F.col("background")
+    sums = counts.agg(
+        F.sum(both).alias("all"),
+        F.sum(F.when(is_word, F.col("target"))).alias("target"),
+        F.sum(F.when(is_word, F.col("background"))).alias("background"),
+        F.count(F.when(is_word & (both > 0), 1)).alias("words"),
+    )
+    sums = {k: v or 0 for k, v in sums.first().asDict().items()}
+    # All words that occur nowhere share the chance of one.
+    vocabulary, limit = sums["words"] + 1, sums["all"] // FREQUENT
+    table = counts.where(both > limit).toArrow()
+    frequent = table.column("gram").to_numpy()
+    order = np.argsort(frequent)
+    frequent, known = frequent[order], [table.column(n).to_numpy()[order] for n in ("target", "background")]
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in texts(batches):
+            words, pairs, second, first = grams(chunk)
+            row = np.repeat(np.arange(len(chunk)), np.diff(first))
+            found, row = np.concatenate([words, pairs]), np.concatenate([row, row[second]])
+            left = np.flatnonzero(~_find(frequent, found)[0])
+            _, once = np.unique(mix(found[left].view(np.uint64) + mix(row[left] + 1)), return_index=True)
+            left = np.sort(left[once])
+            yield pa.RecordBatch.from_arrays([pa.array(chunk.column("key")[row[left]]), pa.array(found[left])], ["key", "gram"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in texts(batches, text):
-            words, pairs, first = word_slots(chunk)
-            counts = np.diff(first)
-            before = np.append(-1, words[:-1])[: len(words)]
-            before[first[:-1][counts > 0]] = -1
-            row = np.repeat(np.arange(len(chunk)), counts)
-            sums = [np.bincount(row, m.loss(words, pairs, before), minlength=len(chunk)) for m in models]
-            losses = [x / np.maximum(counts, 1) for x in sums]
-            new = [pa.array(x, pa.float64(), mask=counts == 0) for x in (*losses, losses[0] - losses[1])]
-            yield pa.RecordBatch.from_arrays([*chunk.rows.columns, *new], [*names, *added])
-
-    return docs.mapInArrow(score, docs.withColumns({n: F.lit(None).cast("double") for n in added}).schema)
+            words, pairs, second, first = grams(chunk)
+            # A gram's counts are the same for all rows, so the chunk's rows share theirs.
+            joined = chunk.rows.column(len(names)).flatten()
+            here, example = np.unique(joined.field("gram").to_numpy(zero_copy_only=False), return_index=True)
+            found = np.concatenate([words, pairs])
+            (common, at), (uncommon, place) = _find(frequent, found), _find(here, found)
+            sizes = np.diff(first)
+            row = np.repeat(np.arange(len(chunk)), sizes)
+            losses = []
+            for k, name in enumerate(("target", "background")):
+                n = np.full(len(found), float(k))
+                n[common] = known[k][at[common]]
+                n[uncommon] = joined.field(name).to_numpy(zero_copy_only=False)[example[place[uncommon]]]
+                loss = _loss(n[: len(words)], n[len(words) :], second, sums[name], vocabulary)
+                losses.append(np.bincount(row, loss, minlength=len(chunk)) / np.maximum(sizes, 1))
+            new = [pa.array(x, pa.float64(), mask=sizes == 0) for x in (*losses, losses[0] - losses[1])]
+            yield pa.RecordBatch.from_arrays([*chunk.rows.columns[: len(names)], *new], [*names, *added])
+
+    key = F.xxhash64(F.col(id), F.col(text))
+    asked = docs.select(key.alias("key"), F.col(text).alias("text")).mapInArrow(rare, "key long, gram long")
+    # Most grams occur once, in the background; one without an answer is one of them.
+    told = counts.where((both <= limit) & ((F.col("target") > 0) | (F.col("background") != 1)))
+    answers = asked.join(told, "gram").repartition("key").groupBy("key").agg(F.collect_list(F.struct("gram", "target", "background")).alias("__counts"))
+    rows = docs.withColumn("__key", key).join(answers, F.col("__key") == F.col("key"), "left").select(*names, "__counts")
+    return rows.mapInArrow(score, docs.withColumns({n: F.lit(None).cast("double") for n in added}).schema)
