@@ -32,8 +32,9 @@ def host(url: Column) -> Column:
 
 
 def html_text(html: Column) -> Column:
-    """The readable text of a page; block elements and line feeds in the source end a line."""
+    """The readable text of a page; block elements end a line, line feeds in the source are spaces."""
     text = F.regexp_replace(html, r"(?s)<(?:[sS](?:[cC][rR][iI][pP][tT]\b.*?</[sS][cC][rR][iI][pP][tT]|[tT][yY][lL][eE]\b.*?</[sS][tT][yY][lL][eE])\s*>|!--.*?-->)", "")
+    text = F.regexp_replace(text, r"[\r\n]+", " ")
     text = F.regexp_replace(text, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*+>", "\n")
     return F.regexp_replace(text, r"<[^>]*+>", "")
 
