@@ -1,10 +1,12 @@
 """Drop boilerplate lines: menus, notices and footers that fill a site's pages.
 
 A line is boilerplate on a site when the share of the site's pages that
-contain it is above a limit.  Everything is built-in column functions.
+contain it is above a limit.  Pages with the same lines count as one, so that
+a page is not taken for boilerplate because it was copied.  Everything is
+built-in column functions.
 
-Lines are counted once per page and site before any shuffle of their rows, so
-a large site's common line arrives as one row per task.  However large a site
+Lines are added up in each task before their rows are shuffled, so a large
+site's common line arrives as one row per task.  However large a site
 is, only (lines per page) / (limit) of its lines can be above the limit, so
 each site's boilerplate fits one short array, which is joined to its pages.
 """
@@ -18,8 +20,6 @@ from basketlens.sources.scratch import checkpoint_root
 
 RATIO = 0.05
 LEAST_PAGES = 5
-#: A page with more than this share of its text in boilerplate is a copy of others, not a page with a frame.
-COPY_SHARE = 0.5
 #: Boilerplate lines of all sites (8 bytes each) up to which every task gets them.
 BROADCAST_LINES = 2_000_000
 BLOCK_TAGS = "p|div|li|ul|ol|h[1-6]|tr|table|br|hr|nav|header|footer|article|section|title|head|body|form|blockquote|pre"
@@ -50,25 +50,23 @@ def _key(line: Column) -> Column:
 
 
 def frequent_lines(pages: DataFrame, site: str, text: str, ratio: float, least_pages: int) -> DataFrame:
-    """For each site with any: ``site`` and ``common``, the keys of lines on more than ``ratio`` of its pages."""
-    rows = pages.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.array_distinct(F.transform(_lines(F.col(text)), _key)).alias("keys"))
+    """For each site with any: ``site`` and ``common``, the keys of lines on more than ``ratio`` of its different pages."""
+    rows = pages.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.array_distinct(F.transform(_lines(F.col(text)), _key)).alias("keys")).distinct()
     counted = rows.select("site", F.explode(F.array_remove("keys", 0)).alias("key")).groupBy("site", "key").count()
-    # Counting pages apart spares their texts another reading.
-    pages_of = pages.groupBy(F.col(site).alias("site")).agg(F.count("*").alias("pages"))
+    pages_of = rows.groupBy("site").agg(F.count("*").alias("pages"))
     common = counted.where(F.col("count") >= least_pages).join(pages_of, "site").where(F.col("count") > ratio * F.col("pages"))
     return common.groupBy("site").agg(F.collect_list("key").alias("common"))
 
 
-def without_boilerplate(pages: DataFrame, site: str, *, text: str = "text", ratio: float = RATIO, least_pages: int = LEAST_PAGES, copy_share: float = COPY_SHARE) -> DataFrame:
+def without_boilerplate(pages: DataFrame, site: str, *, text: str = "text", ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Take each site's boilerplate lines out of its pages' texts.
 
     Returns the rows and columns of ``pages`` with ``text`` changed and
     ``lines_dropped`` (int) added, which replaces a column of that name.  A
     line goes if more than ``ratio`` of the pages of its ``site``, and at
-    least ``least_pages``, contain it; blank lines stay.  A page whose
-    characters would go by more than ``copy_share`` is left as it is: it
-    repeats whole pages, which is for copy detection to settle.  Pages without
-    a site keep their text; null texts stay null.  Repeated rows count as pages.
+    least ``least_pages``, contain it; blank lines stay.  Pages of a site with
+    the same lines count as one page.  Pages without a site keep their text;
+    null texts stay null.
     """
     pages = pages.drop("lines_dropped")
     names = pages.columns
@@ -82,7 +80,6 @@ def without_boilerplate(pages: DataFrame, site: str, *, text: str = "text", rati
     lines = _lines(F.col(text))
     kept = F.filter(lines, lambda x: ~F.array_contains("common", _key(x)))
     rows = rows.withColumn("__kept", F.when(F.col("common").isNotNull() & F.col(text).isNotNull(), kept))
-    short = F.array_join("__kept", "\n")
-    changed = (F.size("__kept") < F.size(lines)) & (F.length(short) >= (1 - copy_share) * F.length(text))
-    columns = [F.when(changed, short).otherwise(F.col(n)).alias(n) if n == text else F.col(n) for n in names]
+    changed = F.size("__kept") < F.size(lines)
+    columns = [F.when(changed, F.array_join("__kept", "\n")).otherwise(F.col(n)).alias(n) if n == text else F.col(n) for n in names]
     return rows.select(*columns, F.when(changed, F.size(lines) - F.size("__kept")).otherwise(0).alias("lines_dropped"))
