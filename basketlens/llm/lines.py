@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from basketlens.sources.scratch import checkpoint_root
 
 RATIO = 0.05
-LEAST_PAGES = 5
 #: Boilerplate lines of all sites (8 bytes each) up to which every task gets them.
 BROADCAST_LINES = 2_000_000
 BLOCK_TAGS = "p|div|li|ul|ol|h[1-6]|tr|table|br|hr|nav|header|footer|article|section|title|head|body|form|blockquote|pre"
@@ -49,29 +48,29 @@ def _key(line: Column) -> Column:
     return F.when(plain == "", F.lit(0).cast("long")).otherwise(F.xxhash64(plain))
 
 
-def frequent_lines(pages: DataFrame, site: str, text: str, ratio: float, least_pages: int) -> DataFrame:
-    """For each site with any: ``site`` and ``common``, the keys of lines on more than ``ratio`` of its different pages."""
+def frequent_lines(pages: DataFrame, site: str, text: str, ratio: float) -> DataFrame:
+    """For each site with any: ``site`` and ``common``, the keys of lines on two or more, and more than ``ratio``, of its different pages."""
     rows = pages.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.array_distinct(F.transform(_lines(F.col(text)), _key)).alias("keys")).distinct()
     counted = rows.select("site", F.explode(F.array_remove("keys", 0)).alias("key")).groupBy("site", "key").count()
     pages_of = rows.groupBy("site").agg(F.count("*").alias("pages"))
-    common = counted.where(F.col("count") >= least_pages).join(pages_of, "site").where(F.col("count") > ratio * F.col("pages"))
+    common = counted.where(F.col("count") >= 2).join(pages_of, "site").where(F.col("count") > ratio * F.col("pages"))
     return common.groupBy("site").agg(F.collect_list("key").alias("common"))
 
 
-def without_boilerplate(pages: DataFrame, site: str, *, text: str = "text", ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
+def without_boilerplate(pages: DataFrame, site: str, *, text: str = "text", ratio: float = RATIO) -> DataFrame:
     """Take each site's boilerplate lines out of its pages' texts.
 
     Returns the rows and columns of ``pages`` with ``text`` changed and
     ``lines_dropped`` (int) added, which replaces a column of that name.  A
-    line goes if more than ``ratio`` of the pages of its ``site``, and at
-    least ``least_pages``, contain it; blank lines stay.  Pages of a site with
-    the same lines count as one page.  Pages without a site keep their text;
-    null texts stay null.
+    line goes if two or more pages of its ``site``, and more than ``ratio`` of
+    them, contain it; blank lines stay.  Pages of a site with the same lines
+    count as one page.  Pages without a site keep their text; null texts stay
+    null.
     """
     pages = pages.drop("lines_dropped")
     names = pages.columns
     checkpoint_root(pages.sparkSession)
-    common = frequent_lines(pages, site, text, ratio, least_pages).withColumnRenamed("site", "__site").checkpoint()
+    common = frequent_lines(pages, site, text, ratio).withColumnRenamed("site", "__site").checkpoint()
     # A large site's pages need not meet in one place while the lists are small;
     # beyond that, a plain stored side leaves Spark free to split them.
     if (common.agg(F.sum(F.size("common"))).first()[0] or 0) <= BROADCAST_LINES:
