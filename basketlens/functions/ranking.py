@@ -48,12 +48,16 @@ def cumulative_count(
     *,
     cum_col: str = "cum",
     total_col: str = "population",
+    by: tuple[str, ...] = (),
     buckets: int | None = None,
     relative_error: float = 0.001,
 ) -> DataFrame:
     """Add ``cum_col`` (rows with value <= this row's, nulls largest, ties
     sharing the highest rank) and ``total_col`` (all rows) to ``df``.
 
+    With ``by``, rows that share its columns (never null) are a population of
+    their own, and all populations are ranked in the same pass.
+
     ``value`` must be an orderable column whose cast to double is monotone
     (numbers, decimals).  Equal values, including nulls, get equal counts.
     """
@@ -61,7 +65,7 @@ def cumulative_count(
     if buckets is None:
         buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
-    distinct = df.groupBy(value).agg(F.count(F.lit(1)).alias(_MULT))
+    distinct = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias(_MULT))
 
     as_double = F.col(value).cast("double")
     cuts: list[float] = []
@@ -75,27 +79,33 @@ def cumulative_count(
     keyed = distinct.withColumn(_BUCKET, bucket)
 
     # One row per bucket: size, offset of all earlier buckets and grand total.
-    # Its length is bounded by the number of buckets, so broadcasting it is safe.
-    per_bucket = keyed.groupBy(_BUCKET).agg(F.sum(_MULT).alias("_size"))
-    ordered = Window.orderBy(_BUCKET)
+    # Its length is bounded by the number of buckets (for each population), so broadcasting it is safe.
+    per_bucket = keyed.groupBy(*by, _BUCKET).agg(F.sum(_MULT).alias("_size"))
+    population = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(1))
+    ordered = population.orderBy(_BUCKET)
     offsets = per_bucket.select(
+        *by,
         _BUCKET,
         F.coalesce(
             F.sum("_size").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy(F.lit(1))).alias(total_col),
+        F.sum("_size").over(population).alias(total_col),
     )
 
-    within = Window.partitionBy(_BUCKET).orderBy(F.col(value).asc_nulls_last()).rowsBetween(
+    within = Window.partitionBy(*by, _BUCKET).orderBy(F.col(value).asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     ranked = (
         keyed.withColumn(_CUM, F.sum(_MULT).over(within))
-        .join(F.broadcast(offsets), _BUCKET)
+        .join(F.broadcast(offsets), [*by, _BUCKET])
         .select(
+            *(F.col(c).alias(f"_rank_{c}") for c in by),
             F.col(value).alias("_rank_value"),
             (F.col(_CUM) + F.col("_offset")).alias(cum_col),
             F.col(total_col),
         )
     )
-    return df.join(ranked, df[value].eqNullSafe(ranked["_rank_value"]), "inner").drop("_rank_value")
+    same = df[value].eqNullSafe(ranked["_rank_value"])
+    for c in by:
+        same = same & (df[c] == ranked[f"_rank_{c}"])
+    return df.join(ranked, same, "inner").drop("_rank_value", *(f"_rank_{c}" for c in by))

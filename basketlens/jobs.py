@@ -9,14 +9,17 @@ against the data (one small aggregate) or read the analysis instant.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import base, customers as cu, groups as gr, history as hi, integrity, offers as of
+from basketlens.operators import backtest, base, baskets, customers as cu, groups as gr, history as hi, integrity, offers as of
+from basketlens.operators import recommendations, registrations, returns
 from basketlens.operators.marts import Marts
-from basketlens.plans import materialize, reports
+from basketlens.plans import materialize, reports, scenarios
+from basketlens.plans.margin_report import margin_report as _margin_report
 from basketlens.sources import delimited, feeds
-from basketlens.sources.scratch import work_folder
+from basketlens.sources.scratch import checkpoint_root, work_folder
 from basketlens.sources.store import TableStore
 from basketlens.streaming import activity, loads
 from basketlens.streaming.batchlog import BatchLog
@@ -39,6 +42,15 @@ CROSS_MAX_SKU_SHARE = 100
 CROSS_MAX_SKU_SHARE_OWN = 50
 CROSS_MARGIN_SHARE = 10
 RECENT_DAYS = 90
+BACKTEST_CUT = dt.datetime(2024, 1, 1)
+FORECAST_CUT = dt.datetime(2024, 4, 1)
+AHEAD_DAYS = 90
+MIGRATION_DATES = [dt.date(year, month, 1) for year in range(2020, 2025) for month in (1, 7)]
+SCENARIOS = [
+    scenarios.Scenario("strict", max_churn=1, max_discount_share=50, margin_share=15),
+    scenarios.Scenario("base", max_churn=3, max_discount_share=90, margin_share=30),
+    scenarios.Scenario("wide", max_churn=10, max_discount_share=100, margin_share=50),
+]
 LATEST_ROWS = 3
 
 
@@ -52,6 +64,10 @@ def staged_marts(spark: SparkSession, folder: str, job: str) -> Marts:
     return Marts(_t(spark, folder), staging=TableStore(spark, work_folder(spark, job)))
 
 
+def _store(spark: SparkSession, job: str) -> TableStore:
+    return TableStore(spark, work_folder(spark, job))
+
+
 def _marts(spark: SparkSession, folder: str, marts: Marts | None, job: str) -> Marts:
     return marts if marts is not None else staged_marts(spark, folder, job)
 
@@ -108,7 +124,8 @@ def churn_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_segment(spark: SparkSession, folder: str) -> DataFrame:
-    return cu.customer_segment(_t(spark, folder))
+    m = staged_marts(spark, folder, "customer_segment")
+    return cu.customer_segment(m.tables, activity=m.customer_activity)
 
 
 def recent_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,27 +144,33 @@ def primary_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def period_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return gr.period_activity(_t(spark, folder))
+    m = staged_marts(spark, folder, "period_activity")
+    return gr.period_activity(m.tables, history=m.purchase_history, stats=m.pair_line_stats)
 
 
 def period_activity_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    return gr.period_activity(_t(spark, folder), corrected=True)
+    m = staged_marts(spark, folder, "period_activity_corrected")
+    return gr.period_activity(m.tables, corrected=True, history=m.purchase_history, stats=m.pair_line_stats)
 
 
 def group_affinity(spark: SparkSession, folder: str) -> DataFrame:
-    return gr.group_affinity(_t(spark, folder))
+    m = staged_marts(spark, folder, "group_affinity")
+    return gr.group_affinity(m.tables, history=m.purchase_history, stats=m.pair_line_stats)
 
 
 def group_affinity_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    return gr.group_affinity(_t(spark, folder), corrected=True)
+    m = staged_marts(spark, folder, "group_affinity_corrected")
+    return gr.group_affinity(m.tables, corrected=True, history=m.purchase_history, stats=m.pair_line_stats)
 
 
 def group_churn(spark: SparkSession, folder: str) -> DataFrame:
-    return gr.group_churn(_t(spark, folder))
+    m = staged_marts(spark, folder, "group_churn")
+    return gr.group_churn(m.tables, history=m.purchase_history, stats=m.pair_line_stats)
 
 
 def group_stability(spark: SparkSession, folder: str) -> DataFrame:
-    return gr.group_stability(_t(spark, folder))
+    m = staged_marts(spark, folder, "group_stability")
+    return gr.group_stability(m.tables, history=m.purchase_history, stats=m.pair_line_stats)
 
 
 def group_margin(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +186,8 @@ def group_margin_last_n(spark: SparkSession, folder: str, n: int = LATEST_ROWS)
 
 
 def group_discounts(spark: SparkSession, folder: str) -> DataFrame:
-    return gr.group_discounts(_t(spark, folder))
+    m = staged_marts(spark, folder, "group_discounts")
+    return gr.group_discounts(m.tables, history=m.purchase_history, stats=m.pair_line_stats)
 
 
 # ------------------------------------------------------------ offers
@@ -188,13 +212,12 @@ def reward_group(spark: SparkSession, folder: str) -> DataFrame:
     return of.reward_group(m.tables, MAX_CHURN, MAX_DISCOUNT_SHARE, MARGIN_SHARE, marts=m)
 
 
-def average_check_offers(spark: SparkSession, folder: str, marts: Marts | None = None) -> DataFrame:
+def average_check_offers(spark: SparkSession, folder: str, marts: Marts | None = None, **settings) -> DataFrame:
+    """``settings`` replace those of the usual campaign; ``marts`` come from ``stored_marts``, if any."""
     m = _marts(spark, folder, marts, "average_check_offers")
-    return of.average_check_offers(
-        m.tables,
-        method=1, first_date=PERIOD_FIRST, last_date=PERIOD_LAST, k=CHECK_FACTOR,
-        max_churn=MAX_CHURN, max_discount_share=MAX_DISCOUNT_SHARE, margin_share=MARGIN_SHARE, marts=m,
-    )
+    usual = dict(method=1, first_date=PERIOD_FIRST, last_date=PERIOD_LAST, k=CHECK_FACTOR,
+                 max_churn=MAX_CHURN, max_discount_share=MAX_DISCOUNT_SHARE, margin_share=MARGIN_SHARE)
+    return of.average_check_offers(m.tables, **usual | settings, marts=m)
 
 
 def average_check_offers_by_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,12 +243,12 @@ def visit_frequency_offers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def visit_frequency_offers_corrected(spark: SparkSession, folder: str, marts: Marts | None = None) -> DataFrame:
+def visit_frequency_offers_corrected(spark: SparkSession, folder: str, marts: Marts | None = None, **settings) -> DataFrame:
+    """As ``average_check_offers``, for more frequent visits."""
     m = _marts(spark, folder, marts, "visit_frequency_offers_corrected")
-    return of.visit_frequency_offers(
-        m.tables, VISITS_FIRST, VISITS_LAST, VISITS_ADDED, MAX_CHURN, MAX_DISCOUNT_SHARE, MARGIN_SHARE,
-        corrected=True, marts=m,
-    )
+    usual = dict(first_ts=VISITS_FIRST, last_ts=VISITS_LAST, added=VISITS_ADDED,
+                 max_churn=MAX_CHURN, max_transaction_share=MAX_DISCOUNT_SHARE, margin_share=MARGIN_SHARE)
+    return of.visit_frequency_offers(m.tables, **usual | settings, corrected=True, marts=m)
 
 
 def sku_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,11 +268,12 @@ def cross_sell_sku(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cross_sell_offers(spark: SparkSession, folder: str, marts: Marts | None = None) -> DataFrame:
+def cross_sell_offers(spark: SparkSession, folder: str, marts: Marts | None = None, **settings) -> DataFrame:
+    """As ``average_check_offers``, for SKUs not yet bought much."""
     m = _marts(spark, folder, marts, "cross_sell_offers")
-    return of.cross_sell_offers(
-        m.tables, CROSS_GROUPS, CROSS_MAX_CHURN, CROSS_MAX_STABILITY, CROSS_MAX_SKU_SHARE, CROSS_MARGIN_SHARE, marts=m,
-    )
+    usual = dict(groups_count=CROSS_GROUPS, max_churn=CROSS_MAX_CHURN, max_stability=CROSS_MAX_STABILITY,
+                 max_sku_share=CROSS_MAX_SKU_SHARE, margin_share=CROSS_MARGIN_SHARE)
+    return of.cross_sell_offers(m.tables, **usual | settings, marts=m)
 
 
 def cross_sell_offers_corrected(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,8 +337,19 @@ def load_check_feed(spark: SparkSession, folder: str) -> DataFrame:
     return materialize.load_feeds(t, store).checks
 
 
-def materialize_marts(spark: SparkSession, folder: str) -> DataFrame:
-    store = TableStore(spark, work_folder(spark, "marts"))
+def mart_folder(spark: SparkSession, folder: str) -> str:
+    """Where the marts of the tables in ``folder`` are stored, unless a job is told otherwise."""
+    return f"{checkpoint_root(spark)}/marts/{zlib.crc32(folder.rstrip('/').encode()):08x}"
+
+
+def stored_marts(spark: SparkSession, folder: str, marts_folder: str | None = None) -> Marts:
+    """The marts that ``materialize_marts`` stored last, for any number of offer jobs."""
+    return materialize.read_marts(_t(spark, folder), TableStore(spark, marts_folder or mart_folder(spark, folder)))
+
+
+def materialize_marts(spark: SparkSession, folder: str, marts_folder: str | None = None) -> DataFrame:
+    """Store the marts in ``marts_folder``, in place of earlier ones; their sizes."""
+    store = TableStore(spark, marts_folder or mart_folder(spark, folder))
     return materialize.materialize_marts(_t(spark, folder), store)[1]
 
 
@@ -364,15 +399,77 @@ def offer_mailing_list(spark: SparkSession, folder: str) -> DataFrame:
     return reports.offer_mailing_list(marts.tables, average_check_offers(spark, folder, marts=marts))
 
 
+# ------------------------------------------------------------ planning ahead
+
+
+def sku_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs bought together, as a basis for cross-selling."""
+    return baskets.sku_pairs(_t(spark, folder))
+
+
+def sku_recommendations(spark: SparkSession, folder: str, cut: dt.datetime = FORECAST_CUT, n: int = 10) -> DataFrame:
+    """SKUs that each customer never bought but is most likely to want."""
+    return recommendations.sku_recommendations(_t(spark, folder), _store(spark, "sku_recommendations"), cut=cut, n=n)
+
+
+def return_forecast(spark: SparkSession, folder: str, cut: dt.datetime = FORECAST_CUT, days: int = AHEAD_DAYS) -> DataFrame:
+    """How likely each customer is to buy again soon."""
+    return returns.return_forecast(_t(spark, folder), _store(spark, "return_forecast"), cut=cut, days=days)
+
+
+def offer_backtest(spark: SparkSession, folder: str, cut: dt.datetime = BACKTEST_CUT, days: int = AHEAD_DAYS) -> DataFrame:
+    """Average-check offers made from the year before ``cut``, against what customers then bought."""
+    year = dt.date(cut.year - 1, 1, 1), dt.date(cut.year - 1, 12, 31)
+    return backtest.offer_backtest(
+        _t(spark, folder), _store(spark, "offer_backtest"), cut=cut, days=days, first_date=year[0], last_date=year[1],
+        k=CHECK_FACTOR, max_churn=MAX_CHURN, max_discount_share=MAX_DISCOUNT_SHARE, margin_share=MARGIN_SHARE,
+    )
+
+
+def segment_migration(spark: SparkSession, folder: str, dates: list[dt.date] = MIGRATION_DATES) -> DataFrame:
+    """How customers move between segments from one date to the next."""
+    store = _store(spark, "segment_migration")
+    store.commit("activity", {"data": cu.activity_at(_t(spark, folder), dates)})
+    return cu.segment_migration(store.read("activity"), dates)
+
+
+def merge_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """People registered more than once; also stores the cards with one owner for each person."""
+    t, store = _t(spark, folder), _store(spark, "merge_registrations")
+    store.commit("persons", {"data": registrations.merge_registrations(t.personal_information)})
+    persons = store.read("persons")
+    store.commit("cards", {"data": registrations.merged_cards(t, persons)})
+    return persons
+
+
+def margin_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and margin by store, product group and month, with every subtotal."""
+    history = hi.purchase_history(_t(spark, folder), "transaction_store_id")
+    return _margin_report(history, _store(spark, "margin_report"))
+
+
+def campaign_scenarios(spark: SparkSession, folder: str, settings: list[scenarios.Scenario] = SCENARIOS) -> DataFrame:
+    """How many customers each kind of offer reaches under several sets of limits."""
+    store = _store(spark, "campaign_scenarios")
+    marts, _ = materialize.materialize_marts(_t(spark, folder), store)
+    store.commit("target", {"data": of.target_check_by_period(marts.tables, PERIOD_FIRST, PERIOD_LAST, CHECK_FACTOR)})
+    return scenarios.campaign_scenarios(
+        marts, store.read("target"), settings, visits=(VISITS_FIRST, VISITS_LAST, VISITS_ADDED),
+        cross_sell=dict(groups_count=CROSS_GROUPS, max_stability=CROSS_MAX_STABILITY, max_sku_share=CROSS_MAX_SKU_SHARE),
+    )
+
+
 # ------------------------------------------------------------ approximate segments
 
 
 def approx_check_segment(spark: SparkSession, folder: str) -> DataFrame:
-    return cu.approx_check_segment(_t(spark, folder))
+    m = staged_marts(spark, folder, "approx_check_segment")
+    return cu.approx_check_segment(m.tables, activity=m.customer_activity)
 
 
 def approx_frequency_segment(spark: SparkSession, folder: str) -> DataFrame:
-    return cu.approx_frequency_segment(_t(spark, folder))
+    m = staged_marts(spark, folder, "approx_frequency_segment")
+    return cu.approx_frequency_segment(m.tables, activity=m.customer_activity)
 
 
 # ------------------------------------------------------------ streams

@@ -116,7 +116,17 @@ def churn_segment(
     unknown has no rate and no segment.
     """
     act = activity if activity is not None else customer_activity(tables)
-    instant_us = epoch_micros(ntz_literal(analysis_instant_value(tables, as_of)))
+    idle_us, rate, segment = _churn(epoch_micros(ntz_literal(analysis_instant_value(tables, as_of))))
+    return act.where(F.col("customer_id").isNotNull()).select(
+        "customer_id",
+        micros_to_days(idle_us).alias("customer_inactive_period"),
+        rate.alias("customer_churn_rate"),
+        segment.alias("customer_churn_rate_segment"),
+    )
+
+
+def _churn(instant_us: Column) -> tuple[Column, Column, Column]:
+    """Idle microseconds at an instant, the churn rate and its segment, from the columns of ``customer_activity``."""
     idle_us = instant_us - F.col("last_us")
     # rate = idle / (span / receipts) = idle * receipts / span, compared exactly
     numer = idle_us.cast("decimal(38,0)") * F.col("receipts").cast("decimal(38,0)")
@@ -129,12 +139,14 @@ def churn_segment(
         .when(numer <= F.lit(5) * span, "Medium")
         .otherwise("High")
     )
-    return act.where(F.col("customer_id").isNotNull()).select(
-        "customer_id",
-        micros_to_days(idle_us).alias("customer_inactive_period"),
-        rate.alias("customer_churn_rate"),
-        segment.alias("customer_churn_rate_segment"),
-    )
+    return idle_us, rate, segment
+
+
+def _segment_number(check: Column, frequency: Column, churn: Column) -> Column:
+    check_w = F.when(check == "High", 18).when(check == "Medium", 9).otherwise(0)
+    freq_w = F.when(frequency == "Often", 6).when(frequency == "Occasionally", 3).otherwise(0)
+    churn_w = F.when(churn == "High", 2).when(churn == "Medium", 1).when(churn == "Low", 0)
+    return (F.lit(1) + check_w + freq_w + churn_w).cast("int")
 
 
 def customer_segment(
@@ -149,15 +161,6 @@ def customer_segment(
         .join(frequency_segment(tables, act), "customer_id")
         .join(churn_segment(tables, act, as_of), "customer_id")
     )
-    check_w = F.when(F.col("customer_average_check_segment") == "High", 18).when(
-        F.col("customer_average_check_segment") == "Medium", 9).otherwise(0)
-    freq_w = F.when(F.col("customer_frequency_segment") == "Often", 6).when(
-        F.col("customer_frequency_segment") == "Occasionally", 3).otherwise(0)
-    churn_w = (
-        F.when(F.col("customer_churn_rate_segment") == "High", 2)
-        .when(F.col("customer_churn_rate_segment") == "Medium", 1)
-        .when(F.col("customer_churn_rate_segment") == "Low", 0)
-    )
     return merged.select(
         "customer_id",
         "customer_average_check",
@@ -167,8 +170,72 @@ def customer_segment(
         "customer_inactive_period",
         "customer_churn_rate",
         "customer_churn_rate_segment",
-        (F.lit(1) + check_w + freq_w + churn_w).cast("int").alias("customer_segment"),
+        _segment_number(
+            F.col("customer_average_check_segment"), F.col("customer_frequency_segment"), F.col("customer_churn_rate_segment")
+        ).alias("customer_segment"),
+    )
+
+
+def activity_at(tables: Tables, dates: list[dt.date]) -> DataFrame:
+    """``customer_activity`` as of the midnight of each of the rising ``dates``, in one pass.
+
+    ``at`` is the date's index.  Receipts are reduced to one row per card and
+    interval between dates before each interval is added to all later dates.
+    Receipts without a time count nowhere.
+    """
+    ts = F.col("transaction_datetime")
+    interval = sum((ts >= ntz_literal(d)).cast("int") for d in dates)
+    per_card = tables.receipts.where(ts < ntz_literal(dates[-1])).groupBy("customer_card_id", interval.alias("interval")).agg(
+        F.count("*").alias("receipts"), F.sum("transaction_summ").alias("summ_total"), F.count("transaction_summ").alias("summ_count"),
+        F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"),
+    )
+
+    def pooled(rows: DataFrame, at: str) -> DataFrame:
+        return rows.groupBy("customer_id", at).agg(
+            *(F.sum(c).alias(c) for c in ("receipts", "summ_total", "summ_count")), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+        )
+
+    per_owner = pooled(per_card.join(tables.cards, "customer_card_id"), "interval")
+    later = per_owner.withColumn("at", F.explode(F.sequence("interval", F.lit(len(dates) - 1))))
+    found = pooled(later, "at").withColumns({"first_us": epoch_micros("first_ts"), "last_us": epoch_micros("last_ts")})
+    return found.withColumn("span_us", F.col("last_us") - F.col("first_us"))
+
+
+def segments_at(activity: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The segment number of each customer at each date of ``activity_at``, ranked among the customers of that date."""
+    ranked = _exact_frequency(_exact_average(activity))
+    ranked = cumulative_count(ranked, "avg_exact", by=("at",), cum_col="check_rank")
+    ranked = cumulative_count(ranked, "freq_exact", by=("at",), cum_col="freq_rank", total_col="owners")
+    instant = F.element_at(F.array(*(epoch_micros(ntz_literal(d)) for d in dates)), F.col("at") + 1)
+    n = F.col("owners")
+    number = _segment_number(_check_label(F.col("check_rank"), n), _frequency_label(F.col("freq_rank"), n), _churn(instant)[2])
+    return ranked.where("customer_id is not null").select("customer_id", "at", number.alias("segment"))
+
+
+def segment_migration(activity: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """How many customers went from one segment to another between neighbouring dates.
+
+    ``activity`` comes from ``activity_at``, stored.  ``segment_before`` is 0
+    for customers with no receipt before ``from_date``; an unknown segment is a
+    value of its own.
+    """
+    found = segments_at(activity, dates)
+    # A row at each date is the end of one step and the start of the next.
+    start = F.struct((F.col("at") + 1).alias("step"), F.lit(True).alias("starts"), "segment")
+    end = F.struct(F.col("at").alias("step"), F.lit(False).alias("starts"), "segment")
+    steps = found.select("customer_id", F.explode(F.array(start, end)).alias("x")).select("customer_id", "x.*").where(F.col("step").between(1, len(dates) - 1))
+    moves = steps.groupBy("customer_id", "step").agg(
+        F.coalesce(F.bool_or("starts"), F.lit(False)).alias("known"),
+        F.max(F.when(F.col("starts"), F.col("segment"))).alias("before"),
+        F.max(F.when(~F.col("starts"), F.col("segment"))).alias("segment_after"),
     )
+    days = F.array(*(F.lit(d) for d in dates))
+    return moves.groupBy(
+        F.element_at(days, F.col("step")).alias("from_date"),
+        F.element_at(days, F.col("step") + 1).alias("to_date"),
+        F.when(F.col("known"), F.col("before")).otherwise(F.lit(0)).alias("segment_before"),
+        "segment_after",
+    ).agg(F.count("*").alias("customers"))
 
 
 def _latest_first():

@@ -43,7 +43,7 @@ def _stats(tables: Tables, stats: DataFrame | None) -> DataFrame:
     return stats if stats is not None else pair_line_stats(tables)
 
 
-def _margin_term() -> F.Column:
+def margin_term() -> F.Column:
     # decimal(22,2) - decimal(30,12) stays at scale 12; the sum is decimal(38,12).
     return F.when(
         F.col("group_summ_paid").isNotNull() & F.col("group_cost").isNotNull(),
@@ -61,7 +61,7 @@ def pair_history_stats(history: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("history_rows"),
             F.max("transaction_datetime").alias("last_priced_purchase"),
-            F.sum(_margin_term()).cast("decimal(38,12)").alias("group_margin"),
+            F.sum(margin_term()).cast("decimal(38,12)").alias("group_margin"),
             F.sum("group_summ_paid").alias("paid_sum"),
             F.sum("group_summ").alias("gross_sum"),
             F.sum(F.col("group_summ").cast("decimal(22,2)") - F.col("group_cost").cast("decimal(30,12)"))

@@ -20,16 +20,17 @@ HISTORY_KEY = ["customer_id", "transaction_id", "transaction_datetime", "group_i
 PAIR = ["customer_id", "group_id"]
 
 
-def purchase_history(tables: Tables) -> DataFrame:
+def purchase_history(tables: Tables, *also: str) -> DataFrame:
     """Cost, gross and paid sums per (customer, receipt, time, group) over the
-    lines priced at the receipt's store.
+    lines priced at the receipt's store.  ``also`` names columns of the
+    receipt to keep, such as its store.
 
     cost = sum of purchase price x quantity, exact.  The customer or group
     may be null; nulls form their own keys.
     """
     prices = tables.stores.select("transaction_store_id", "sku_id", "sku_purchase_price")
     priced = lines(tables).join(prices, ["transaction_store_id", "sku_id"], "inner")
-    return priced.groupBy(*HISTORY_KEY).agg(
+    return priced.groupBy(*HISTORY_KEY, *also).agg(
         F.sum(F.col("sku_purchase_price") * F.col("sku_amount")).cast("decimal(38,12)").alias("group_cost"),
         F.sum("sku_summ").cast("decimal(22,2)").alias("group_summ"),
         F.sum("sku_summ_paid").cast("decimal(22,2)").alias("group_summ_paid"),

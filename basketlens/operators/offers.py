@@ -25,7 +25,7 @@ DEPTH_STEP = Decimal("0.05")
 DEPTH_TYPE = "decimal(10,2)"
 
 
-def _dec(x) -> Column:
+def exact_number(x) -> Column:
     """An exact decimal literal for a Python number (floats via their text)."""
     d = Decimal(str(x))
     _, digits, exp = d.as_tuple()
@@ -35,7 +35,7 @@ def _dec(x) -> Column:
 
 
 def _depth(units: Column) -> Column:
-    return (units.cast("decimal(20,0)") * _dec(DEPTH_STEP)).cast(DEPTH_TYPE)
+    return (units.cast("decimal(20,0)") * exact_number(DEPTH_STEP)).cast(DEPTH_TYPE)
 
 
 def _marts(tables: Tables, marts: Marts | None) -> Marts:
@@ -74,13 +74,9 @@ def _owner_mean(df: DataFrame, k: float) -> DataFrame:
     )
 
 
-def target_check_by_period(
-    tables: Tables, first_date: dt.date, last_date: dt.date, k: float, *, validate: bool = True
-) -> DataFrame:
-    """k x mean receipt total per customer over receipts from first_date
-    00:00 up to last_date 00:00 (so later receipts of the last day are out)."""
-    if validate:
-        validate_period(tables, first_date, last_date)
+def period_sums(tables: Tables, first_date: dt.date, last_date: dt.date) -> DataFrame:
+    """Per customer the sum and number of known receipt totals from first_date
+    00:00 up to last_date 00:00, for everyone with a receipt then."""
     in_range = tables.receipts.where(
         (F.col("transaction_datetime") >= ntz_literal(first_date))
         & (F.col("transaction_datetime") <= ntz_literal(last_date))
@@ -89,7 +85,17 @@ def target_check_by_period(
         F.sum("transaction_summ").alias("summ_total"), F.count("transaction_summ").alias("summ_count")
     )
     owned = per_card.join(tables.cards, "customer_card_id", "inner").where(F.col("customer_id").isNotNull())
-    return _owner_mean(owned, k)
+    return owned.groupBy("customer_id").agg(F.sum("summ_total").alias("summ_total"), F.sum("summ_count").alias("summ_count"))
+
+
+def target_check_by_period(
+    tables: Tables, first_date: dt.date, last_date: dt.date, k: float, *, validate: bool = True
+) -> DataFrame:
+    """k x mean receipt total per customer over receipts from first_date
+    00:00 up to last_date 00:00 (so later receipts of the last day are out)."""
+    if validate:
+        validate_period(tables, first_date, last_date)
+    return _owner_mean(period_sums(tables, first_date, last_date), k)
 
 
 def _check_n(n: int) -> None:
@@ -156,12 +162,12 @@ def reward_group(
     depth = _depth(F.col("depth_units"))
     gross = F.col("gross_sum")
     lhs = depth.cast("decimal(38,4)") * gross.cast("decimal(30,2)")
-    rhs = _dec(margin_share) * F.col("gross_margin_sum").cast("decimal(30,12)")
+    rhs = exact_number(margin_share) * F.col("gross_margin_sum").cast("decimal(30,12)")
     margin_ok = F.when(gross > 0, lhs <= rhs).when(gross < 0, lhs >= rhs).otherwise(F.lit(False))
     candidates = g.where(
         (F.col("group_churn_rate") <= F.lit(float(max_churn)))
         & (F.lit(100) * F.col("discounted_lines").cast("decimal(20,0)")
-           < _dec(max_discount_share) * F.col("group_purchase").cast("decimal(20,0)"))
+           < exact_number(max_discount_share) * F.col("group_purchase").cast("decimal(20,0)"))
         & F.col("depth_units").isNotNull()
         & margin_ok
     ).join(m.customers.select("customer_id"), "customer_id", "left_semi")
@@ -192,10 +198,13 @@ def average_check_offers(
     max_discount_share: float = 90,
     margin_share: float = 30,
     marts: Marts | None = None,
+    target: DataFrame | None = None,
 ) -> DataFrame:
     """Offers that raise the average check: target check, rewarded group and
-    its discount depth for every customer with both."""
-    target = target_check(tables, method, first_date, last_date, n, k)  # validates first
+    its discount depth for every customer with both.  ``target`` supplies a
+    ``target_check`` already computed."""
+    if target is None:
+        target = target_check(tables, method, first_date, last_date, n, k)  # validates first
     m = _marts(tables, marts)
     reward = reward_group(tables, max_churn, max_discount_share, margin_share, marts=m)
     joined = _with_group_name(reward.join(target, "customer_id", "inner"), tables)
@@ -217,7 +226,8 @@ def _visit_count(first_ts: dt.datetime, last_ts: dt.datetime, added: int, per_da
 
 
 def target_visits(
-    tables: Tables, first_ts: dt.datetime, last_ts: dt.datetime, added: int, *, corrected: bool = False
+    tables: Tables, first_ts: dt.datetime, last_ts: dt.datetime, added: int, *, corrected: bool = False,
+    activity: DataFrame | None = None,
 ) -> DataFrame:
     """Required visits in a period per customer: round(span / usual interval)
     + added, null when the interval is 0 or unknown.
@@ -226,7 +236,7 @@ def target_visits(
     the count 86,400 times too large; ``corrected=True`` takes the span in
     days.  Timestamps are not checked.
     """
-    act = customer_activity(tables).where(F.col("customer_id").isNotNull())
+    act = (activity if activity is not None else customer_activity(tables)).where(F.col("customer_id").isNotNull())
     return act.select(
         "customer_id",
         ntz_literal(first_ts).alias("start_date"),
@@ -255,11 +265,11 @@ def visit_frequency_offers(
     negative and 86,400 times too large.  ``corrected=True`` keeps the dates
     in order and counts in days; only that count is usable in a campaign.
     """
+    m = _marts(tables, marts)
     if corrected:
-        visits = target_visits(tables, first_ts, last_ts, added, corrected=True)
+        visits = target_visits(tables, first_ts, last_ts, added, corrected=True, activity=m.customer_activity)
     else:
-        visits = target_visits(tables, last_ts, first_ts, added)
-    m = _marts(tables, marts)
+        visits = target_visits(tables, last_ts, first_ts, added, activity=m.customer_activity)
     reward = reward_group(tables, max_churn, max_transaction_share, margin_share, marts=m)
     joined = _with_group_name(visits.join(reward, "customer_id", "inner"), tables)
     return joined.select(
@@ -367,7 +377,7 @@ def cross_sell_sku(
     m = _marts(tables, marts)
     top = _top_groups(m, groups_count, max_churn, max_stability)
     ranked = _priced_skus(tables)
-    cap = _dec(max_sku_share)
+    cap = exact_number(max_sku_share)
     if not corrected:
         # The share depends on the group only: a group either keeps all its
         # SKUs or none, so the best SKU per (store, group) decides.
@@ -451,7 +461,7 @@ def cross_sell_offers(
     )
     depth = _depth(F.col("depth_units"))
     retail = F.col("sku_retail_price")
-    lhs = _dec(margin_share) * (retail - F.col("sku_purchase_price")).cast("decimal(14,2)")
+    lhs = exact_number(margin_share) * (retail - F.col("sku_purchase_price")).cast("decimal(14,2)")
     rhs = depth * retail
     keep = F.when(retail > 0, lhs >= rhs).when(retail < 0, lhs <= rhs).otherwise(F.lit(False))
     return rows.where(F.col("depth_units").isNotNull() & keep).select(

@@ -1,11 +1,10 @@
-"""Store the four marts, and refresh them after loading the tills' feeds.
-
-Marts are written in dependency order - purchase history and periods, then
-customers, then groups - each as a new committed version in a
-``TableStore``.  Later marts are computed from the stored earlier ones, which
-cuts the lineage and lets a restarted run reuse what an interrupted run
-already committed.  The groups mart is stored with the exact per-pair
-inputs of the offer rules, so offer jobs read everything from storage.
+"""Store the four marts for offer jobs, and refresh them after loading the tills' feeds.
+
+The marts of one build are parts of one version in a ``TableStore``.  They are
+written in dependency order - purchase history and periods, then customers,
+then groups - each from the stored earlier ones, and become visible together
+once all are complete.  A run that was stopped leaves a version nobody reads,
+so readers never see marts of different builds.
 """
 
 from __future__ import annotations
@@ -14,57 +13,40 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from basketlens.operators import customers as customers_ops
-from basketlens.operators import groups as groups_ops
-from basketlens.operators import history as history_ops
+from basketlens.operators.groups import GROUP_COLUMNS
 from basketlens.operators.marts import Marts
 from basketlens.sources.feeds import load_check_feed, load_receipt_feed
 from basketlens.sources.store import TableStore
 from basketlens.tables import Tables
 
+MARTS = "marts"
 MART_ORDER = ("purchase_history", "periods", "customers", "groups")
+#: What offers read besides the marts, in the order in which it is built.
+PARTS = ("purchase_history", "pair_line_stats", "periods", "customer_activity", "customers", "groups_with_offer_inputs")
 
 
-def materialize_marts(
-    tables: Tables, store: TableStore, *, as_of: dt.datetime | None = None, reuse: bool = False
-) -> tuple[Marts, DataFrame]:
-    """Write the four marts; returns marts read back from storage and
-    (mart_name, rows).
+def materialize_marts(tables: Tables, store: TableStore, *, as_of: dt.datetime | None = None) -> tuple[Marts, DataFrame]:
+    """Write a new version of the four marts, which replaces the one before.
 
-    With ``reuse=True`` marts already committed in ``store`` are kept (a
-    restart after an interruption); otherwise each mart gets a new version.
+    Returns the marts as stored and (mart_name, rows).
     """
-    spark = tables.spark
-
-    def build(name, make):
-        if reuse and store.current_version(name) is not None:
-            return store.read(name)
-        store.commit(name, {"data": make()})
-        return store.read(name)
-
-    history = build("purchase_history", lambda: history_ops.purchase_history(tables))
-    stats = build("pair_line_stats", lambda: history_ops.pair_line_stats(tables))
-    periods = build("periods", lambda: history_ops.periods(tables, stats))
-    customers = build("customers", lambda: customers_ops.customers(tables, as_of))
-    groups_full = build(
-        "groups",
-        lambda: groups_ops.groups(tables, as_of=as_of, history=history, stats=stats, with_offer_inputs=True),
-    )
-    groups = groups_full.select(*groups_ops.GROUP_COLUMNS)
-    marts = Marts(
-        tables,
-        as_of,
-        stored={
-            "purchase_history": history,
-            "pair_line_stats": stats,
-            "periods": periods,
-            "customers": customers,
-            "groups": groups,
-            "groups_with_offer_inputs": groups_full,
-        },
-    )
-    sizes = [(name, marts.stored[name].count()) for name in MART_ORDER]
-    return marts, spark.createDataFrame(sizes, "mart_name string, rows bigint")
+    version, stored = store.start(MARTS), {}
+    for part in PARTS:
+        made = getattr(Marts(tables, as_of, stored=stored), part)
+        stored[part] = store.write(MARTS, version, part, made)
+    store.publish(MARTS, version)
+    marts = read_marts(tables, store, as_of=as_of)
+    sizes = [(name, getattr(marts, name).count()) for name in MART_ORDER]
+    return marts, tables.spark.createDataFrame(sizes, "mart_name string, rows bigint")
+
+
+def read_marts(tables: Tables, store: TableStore, *, as_of: dt.datetime | None = None) -> Marts:
+    """The latest complete marts of ``store``, for offer jobs over ``tables``."""
+    version = store.current_version(MARTS)
+    if version is None:
+        raise ValueError(f"{store.root} holds no complete marts")
+    stored = {part: tables.spark.read.parquet(store.path(MARTS, version, part)) for part in PARTS}
+    return Marts(tables, as_of, stored=stored | {"groups": stored["groups_with_offer_inputs"].select(*GROUP_COLUMNS)})
 
 
 def load_feeds(tables: Tables, store: TableStore) -> Tables:

@@ -53,11 +53,23 @@ class TableStore:
         paths = [self.path(name, n, part) for n, committed in self._versions(name) if committed]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def commit(self, name: str, parts: dict[str, DataFrame]) -> int:
-        """Write every part to a new version folder, then mark it committed."""
+    def start(self, name: str) -> int:
+        """The number of a new version, which readers pass over until it is published."""
         existing = self._versions(name)
-        version = (existing[-1][0] + 1) if existing else 0
-        for part, df in parts.items():
-            df.write.mode("errorifexists").parquet(self.path(name, version, part))
+        return existing[-1][0] + 1 if existing else 0
+
+    def write(self, name: str, version: int, part: str, df: DataFrame) -> DataFrame:
+        """Write a part of an unpublished version; the part as stored."""
+        df.write.mode("errorifexists").parquet(self.path(name, version, part))
+        return self.spark.read.parquet(self.path(name, version, part))
+
+    def publish(self, name: str, version: int) -> None:
         self._fs.create(self._Path(f"{self.root}/{name}/v={version}/{MARKER}"), False).close()
+
+    def commit(self, name: str, parts: dict[str, DataFrame]) -> int:
+        """Write every part to a new version and publish it."""
+        version = self.start(name)
+        for part, df in parts.items():
+            self.write(name, version, part, df)
+        self.publish(name, version)
         return version
