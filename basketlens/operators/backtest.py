@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.time import ntz_literal
 from basketlens.operators.marts import Marts
-from basketlens.operators.offers import exact_number, period_sums, reward_group, validate_period
+from basketlens.operators.offers import exact_number, mean_total, period_sums, reward_group, validate_period
 from basketlens.sources.store import TableStore
 from basketlens.tables import Tables
 
@@ -63,11 +63,11 @@ def offer_backtest(
     reached = (F.col("known") > 0) & (F.col("summ_count") > 0) & (times("total", "summ_count") >= exact_number(k) * times("summ_total", "known"))
     return offers.join(bought, "customer_id", "left").join(rewarded, "customer_id", "left").select(
         "customer_id",
-        (F.try_divide("summ_total", F.col("summ_count").cast("decimal(20,0)")).cast("double") * F.lit(float(k))).alias("required_check_measure"),
+        (mean_total(F.col("summ_total"), F.col("summ_count")) * F.lit(float(k))).alias("required_check_measure"),
         "group_name",
         "offer_discount_depth",
         F.coalesce("n", F.lit(0)).cast("long").alias("followup_receipts"),
-        F.try_divide("total", F.col("known").cast("decimal(20,0)")).cast("double").alias("followup_average_check"),
+        mean_total(F.col("total"), F.col("known")).alias("followup_average_check"),
         F.coalesce(reached, F.lit(False)).alias("target_reached"),
         F.coalesce("with_group", F.lit(0)).cast("long").alias("reward_group_receipts"),
     )

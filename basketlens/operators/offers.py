@@ -65,13 +65,9 @@ def validate_period(tables: Tables, first_date: dt.date, last_date: dt.date) ->
         raise ValueError(f"first_date {first_date} is after the last receipt ({hi.date()})")
 
 
-def _owner_mean(df: DataFrame, k: float) -> DataFrame:
-    return df.groupBy("customer_id").agg(
-        (
-            F.try_divide(F.sum("summ_total"), F.sum("summ_count").cast("decimal(20,0)")).cast("double")
-            * F.lit(float(k))
-        ).alias("required_check_measure")
-    )
+def mean_total(total: Column, count: Column) -> Column:
+    """The mean of receipt totals; their sum is cut to 22 digits, so that the quotient keeps 18 decimals."""
+    return F.try_divide(total.cast("decimal(22,2)"), count.cast("decimal(20,0)")).cast("double")
 
 
 def period_sums(tables: Tables, first_date: dt.date, last_date: dt.date) -> DataFrame:
@@ -95,7 +91,8 @@ def target_check_by_period(
     00:00 up to last_date 00:00 (so later receipts of the last day are out)."""
     if validate:
         validate_period(tables, first_date, last_date)
-    return _owner_mean(period_sums(tables, first_date, last_date), k)
+    mean = mean_total(F.col("summ_total"), F.col("summ_count"))
+    return period_sums(tables, first_date, last_date).select("customer_id", (mean * F.lit(float(k))).alias("required_check_measure"))
 
 
 def _check_n(n: int) -> None:
@@ -107,12 +104,8 @@ def target_check_by_count(tables: Tables, n: int, k: float) -> DataFrame:
     """k x mean total of each customer's latest n receipts."""
     _check_n(n)
     top = latest_receipts(tables, n).where(F.col("customer_id").isNotNull())
-    per_owner = top.select(
-        "customer_id",
-        F.col("transaction_summ").alias("summ_total"),
-        F.when(F.col("transaction_summ").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("summ_count"),
-    )
-    return _owner_mean(per_owner, k)
+    mean = mean_total(F.sum("transaction_summ"), F.count("transaction_summ"))
+    return top.groupBy("customer_id").agg((mean * F.lit(float(k))).alias("required_check_measure"))
 
 
 def target_check(

@@ -6,13 +6,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from basketlens.tables import Tables
 
 IDENTITY = ["customer_name", "customer_surname", "customer_primary_email"]
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _decomposed(text: pa.Array) -> pa.Array:
     """Unicode normal form D: a letter and its accents as characters of their own."""
     return pc.utf8_normalize(text, form="NFD")

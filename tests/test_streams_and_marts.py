@@ -6,9 +6,11 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
+
 from basketlens import jobs, read_tables
 from basketlens.operators.customers import approx_check_segment, approx_frequency_segment, check_segment, frequency_segment
-from basketlens.plans.materialize import materialize_marts
+from basketlens.plans.materialize import materialize_marts, read_marts
 from basketlens.sources.store import TableStore
 
 
@@ -32,9 +34,36 @@ def test_stored_marts_equal_queries(spark, small, tmp_path):
         "groups": jobs.groups(spark, small).count(),
     }
     assert _bag(marts.customers) == _bag(jobs.customers(spark, small))
-    # A rerun that keeps committed marts reads the same data.
-    again, _ = materialize_marts(tables, store, reuse=True)
-    assert _bag(again.groups) == _bag(marts.groups)
+
+
+def test_stopped_build_leaves_the_last_complete_marts(spark, small, tmp_path, monkeypatch):
+    tables, store = read_tables(spark, small), TableStore(spark, str(tmp_path / "store"))
+    with pytest.raises(ValueError):
+        read_marts(tables, store)
+    materialize_marts(tables, store)
+    before = _bag(read_marts(tables, store).customers)
+    fewer = tables.with_tables(receipts=tables.receipts.where("transaction_id % 2 = 0"))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr("basketlens.operators.marts.groups_ops.groups", stop)
+        materialize_marts(fewer, store)
+    assert _bag(read_marts(tables, store).customers) == before
+    # Started again, the build replaces all four marts.
+    marts, _ = materialize_marts(fewer, store)
+    assert _bag(read_marts(fewer, store).customers) == _bag(marts.customers) != before
+    assert marts.purchase_history.where("transaction_id % 2 = 1").isEmpty() and not marts.groups.isEmpty()
+
+
+def test_offers_from_stored_marts_do_not_read_receipt_lines(spark, small, tmp_path):
+    jobs.materialize_marts(spark, small, str(tmp_path / "marts"))
+    marts = jobs.stored_marts(spark, small, str(tmp_path / "marts"))
+    for job in (jobs.average_check_offers, jobs.visit_frequency_offers_corrected, jobs.cross_sell_offers):
+        offers = job(spark, small, marts)
+        assert not any("checks.parquet" in file for file in offers.inputFiles())
+        assert _bag(offers) == _bag(job(spark, small))
 
 
 def test_uncommitted_version_is_ignored(spark, tmp_path):
