@@ -68,7 +68,7 @@ def _with_sets(shingle: int):
         for chunk in texts(batches):
             hashes, bounds = shingle_sets(chunk, shingle, SPACES)
             sets = pa.Array.from_buffers(pa.large_binary(), len(chunk), [None, pa.py_buffer(bounds.astype(np.int64) * 8), pa.py_buffer(hashes)])
-            yield pa.RecordBatch.from_arrays([chunk.rows.column("id"), chunk.rows.column("candidate"), sets.cast(pa.binary())], ["id", "candidate", "hashes"])
+            yield pa.RecordBatch.from_arrays([*(chunk.rows.column(x) for x in ("id", "candidate", "parts")), sets.cast(pa.binary())], ["id", "candidate", "parts", "hashes"])
 
     return add
 
@@ -108,6 +108,21 @@ def _compare(percent: int):
     return links
 
 
+def dealt_sets(source: DataFrame, candidates: DataFrame, shingle: int, part_rows: int = PART_ROWS) -> DataFrame:
+    """The shingle sets of each candidate group's documents, once for every pair of the group's parts.
+
+    The number of parts comes with the candidates, before the texts are
+    joined: a join by group would keep all parts of a group in one task.
+    """
+    parts = candidates.groupBy("candidate").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
+    chosen = candidates.join(parts, "candidate").select(F.col("node").alias("id"), "candidate", "parts")
+    if candidates.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
+    members = source.join(chosen, "id").mapInArrow(_with_sets(shingle), "id long, candidate long, parts int, hashes binary")
+    members = members.withColumn("part", F.pmod(F.hash("id"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return members.select("id", "hashes", "candidate", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+
 def near_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT, halves: int = HALVES, half_size: int = HALF_SIZE) -> DataFrame:
     """Each document's number of distinct shingles and its group of near copies.
 
@@ -135,14 +150,7 @@ def near_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shin
     buckets = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
     candidates = components(keyed.join(buckets, "key").select("id", "first")).withColumnRenamed("component", "candidate").checkpoint()
 
-    chosen = candidates.withColumnRenamed("node", "id")
-    if candidates.count() <= BROADCAST_ROWS:
-        chosen = F.broadcast(chosen)
-    parts = candidates.groupBy("candidate").count().where(F.col("count") > PART_ROWS).select("candidate", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts"))
-    members = source.join(chosen, "id").mapInArrow(_with_sets(shingle), "id long, candidate long, hashes binary").join(parts, "candidate", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    members = members.withColumn("part", F.pmod(F.hash("id"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    members = members.select("id", "hashes", "candidate", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    links = members.groupBy("candidate", "low", "high").applyInArrow(_compare(percent), "id long, root long")
+    links = dealt_sets(source, candidates, shingle).groupBy("candidate", "low", "high").applyInArrow(_compare(percent), "id long, root long")
 
     groups = components(links)
     each = sets.select("k1", "k2", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select("k1", "k2", F.coalesce("component", "id").alias("component"), F.lit(True).alias("linked"))

@@ -25,7 +25,11 @@ COSINE = 0.9
 RECALL = 0.999
 BUCKET_ROWS = 64
 PART_ROWS = 2048
+#: A list of large buckets up to this many rows (16 bytes each) is sent to every task.
+BROADCAST_ROWS = 1_000_000
 SEED = 20240607
+#: What one task compares: a pair of parts of a bucket of vectors of one length.
+BUCKET_PART = ["table", "bucket", "size", "low", "high"]
 
 
 def table_shape(rows: int, cosine: float, recall: float) -> tuple[int, int]:
@@ -91,6 +95,23 @@ def _compare(cosine: float):
     return links
 
 
+def dealt_buckets(signed: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """Each vector in its bucket of every table, once for every pair of the bucket's parts.
+
+    Rows are dealt by part: after a join by bucket, Spark would otherwise
+    leave all parts of a bucket in one task.
+    """
+    bucket = BUCKET_PART[:3]
+    dealt = signed.select("*", F.size("v").alias("size"), F.posexplode("signature").alias("table", "bucket"))
+    large = dealt.groupBy(*bucket).count().where(F.col("count") > part_rows)
+    large = large.select(*bucket, F.ceil(F.col("count") / part_rows).cast("int").alias("parts")).checkpoint()
+    large = F.broadcast(large) if large.count() <= BROADCAST_ROWS else large
+    dealt = dealt.join(large, bucket, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    dealt = dealt.withColumn("part", F.pmod(F.hash("id"), "parts"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other", "parts").repartition(*BUCKET_PART)
+
+
 def near_vectors(vectors: DataFrame, *, id: str = "vec_id", vector: str = "embedding", cosine: float = COSINE, recall: float = RECALL) -> DataFrame:
     """Each vector's number of links and its group.
 
@@ -113,14 +134,7 @@ def near_vectors(vectors: DataFrame, *, id: str = "vec_id", vector: str = "embed
 
     kind = classes.schema["v"].dataType.simpleString()
     signed = classes.select("id", "n", "v").mapInArrow(_signatures(bits, tables), f"id long, n long, v {kind}, signature array<int>").checkpoint()
-    dealt = signed.select("*", F.size("v").alias("size"), F.posexplode("signature").alias("table", "bucket"))
-    large = dealt.groupBy("table", "bucket", "size").count().where(F.col("count") > PART_ROWS)
-    large = large.select("table", "bucket", "size", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts"))
-    dealt = dealt.join(large, ["table", "bucket", "size"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    dealt = dealt.withColumn("part", F.pmod(F.hash("id"), "parts"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other", "parts")
-    found = dealt.groupBy("table", "bucket", "size", "low", "high").applyInArrow(_compare(cosine), "id long, links long, root long").checkpoint()
+    found = dealt_buckets(signed).groupBy(*BUCKET_PART).applyInArrow(_compare(cosine), "id long, links long, root long").checkpoint()
 
     groups = components(found.where("id <> root").select("id", "root"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.llm import copies, repeats, vectors
 from basketlens.llm.components import components
 from basketlens.llm.suffixes import maximal_repeats
+from basketlens.sources.scratch import checkpoint_root
 
 
 def groups(ids, linked):
@@ -104,3 +107,24 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     found = {r.vec_id: (r.links, r.component) for r in vectors.near_vectors(frame).collect()}
     assert found == {k: (degree[k], want[k]) for k in want}
     assert vectors.near_vectors(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("broadcast", [0, 1_000_000])
+def test_parts_of_large_groups_are_tasks_of_their_own(spark, monkeypatch, broadcast):
+    """One group of 300, in parts of 20: the last exchange deals by part, and no part pair is missing or repeated."""
+    monkeypatch.setattr(copies, "BROADCAST_ROWS", broadcast)
+    monkeypatch.setattr(vectors, "BROADCAST_ROWS", broadcast)
+    checkpoint_root(spark)
+    source = spark.range(300).select("id", F.lit("one two three four five six").alias("text"))
+    candidates = spark.range(300).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("candidate"))
+    signed = spark.range(300).select("id", F.lit(1).cast("long").alias("n"), F.array(F.lit(1.0)).alias("v"), F.array(F.lit(7)).alias("signature"))
+    for dealt, key in (
+        (copies.dealt_sets(source, candidates, 5, part_rows=20), ["candidate", "low", "high"]),
+        (vectors.dealt_buckets(signed, part_rows=20), vectors.BUCKET_PART),
+    ):
+        plan = dealt.groupBy(*key).applyInPandas(lambda rows: rows[["id"]], "id long")._jdf.queryExecution().executedPlan().toString()
+        last = next(line for line in plan.splitlines() if "Exchange" in line)
+        assert "low#" in last and "high#" in last, last
+        pairs = Counter((r["low"], r["high"]) for r in dealt.select("low", "high").distinct().collect())
+        assert pairs == Counter((a, b) for a in range(15) for b in range(a, 15))
+        assert dealt.count() == 300 * 15
