@@ -14,9 +14,10 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import backtest, base, baskets, customers as cu, groups as gr, history as hi, integrity, offers as of
-from basketlens.operators import recommendations, registrations, returns
+from basketlens.operators import price_response as prices, recommendations, registrations, returns, shared_cards as shared
 from basketlens.operators.marts import Marts
 from basketlens.plans import materialize, reports, scenarios
+from basketlens.plans.cohort_retention import cohort_retention as _cohort_retention
 from basketlens.plans.margin_report import margin_report as _margin_report
 from basketlens.sources import delimited, feeds
 from basketlens.sources.scratch import checkpoint_root, work_folder
@@ -448,6 +449,21 @@ def margin_report(spark: SparkSession, folder: str) -> DataFrame:
     return _margin_report(history, _store(spark, "margin_report"))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new customers still buy in later months."""
+    return _cohort_retention(_t(spark, folder))
+
+
+def price_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more customers buy of each product group when its price drops."""
+    return prices.price_response(_t(spark, folder))
+
+
+def shared_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards that were in two shops within half an hour."""
+    return shared.shared_cards(_t(spark, folder), minutes=30)
+
+
 def campaign_scenarios(spark: SparkSession, folder: str, settings: list[scenarios.Scenario] = SCENARIOS) -> DataFrame:
     """How many customers each kind of offer reaches under several sets of limits."""
     store = _store(spark, "campaign_scenarios")

@@ -53,13 +53,13 @@ def margin_term() -> F.Column:
 
 def pair_history_stats(history: DataFrame) -> DataFrame:
     """One aggregate of the priced history per (customer, group), both known:
-    rows (= receipts), latest time, margin, paid and gross sums, and the
+    timed receipts, latest time, margin, paid and gross sums, and the
     gross margin sum used by the reward rule."""
     return (
         history.where(F.col("customer_id").isNotNull() & F.col("group_id").isNotNull())
         .groupBy(*PAIR)
         .agg(
-            F.count(F.lit(1)).alias("history_rows"),
+            F.count("transaction_datetime").alias("timed_receipts"),
             F.max("transaction_datetime").alias("last_priced_purchase"),
             F.sum(margin_term()).cast("decimal(38,12)").alias("group_margin"),
             F.sum("group_summ_paid").alias("paid_sum"),
@@ -106,13 +106,14 @@ def group_affinity(
     customer's activity in the pair's window (can exceed 1).
 
     ``corrected=True`` gives the share of the customer's receipts in the
-    window that contain the group, always within 0..1.
+    window that contain the group, always within 0..1; receipts without a time
+    lie in no window.
     """
     h = _history(tables, history)
     s = _stats(tables, stats)
     act = _activity(tables, corrected, h, s)
     if corrected:
-        numer = pair_history_stats(h).select(*PAIR, F.col("history_rows").alias("_num"))
+        numer = pair_history_stats(h).select(*PAIR, F.col("timed_receipts").alias("_num"))
         base = act.join(numer, PAIR, "left").withColumn("_num", F.coalesce("_num", F.lit(0)))
     else:
         base = act.join(s.select(*PAIR, F.col("group_purchase").alias("_num")), PAIR, "inner")

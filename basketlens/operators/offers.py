@@ -308,19 +308,16 @@ def sku_share(tables: Tables, *, corrected: bool = False, marts: Marts | None =
     )
 
 
-def _receipts_holding_sku(tables: Tables, m: Marts) -> DataFrame:
-    """Per (customer, group, SKU): the pair's history receipts with a line of the SKU."""
-    pair_receipts = (
-        m.purchase_history.where(F.col("customer_id").isNotNull() & F.col("group_id").isNotNull())
-        .select("customer_id", "group_id", "transaction_id")
-    )
-    sku_lines = (
-        tables.checks.select("transaction_id", "sku_id")
-        .join(F.broadcast(_grid(tables)), "sku_id", "inner")
-        .distinct()
-    )
+def _receipts_holding_sku(tables: Tables, m: Marts, pairs: DataFrame | None = None) -> DataFrame:
+    """Per (customer, group, SKU): the pair's history receipts with a line of the SKU; of all ``pairs``, or only of these."""
+    receipts = m.purchase_history.where(F.col("customer_id").isNotNull() & F.col("group_id").isNotNull())
+    if pairs is not None:
+        receipts = receipts.join(pairs, ["customer_id", "group_id"], "left_semi")
+    sku_lines = tables.checks.select("transaction_id", "sku_id").join(_grid(tables), "sku_id", "inner")
     return (
-        pair_receipts.join(sku_lines, ["transaction_id", "group_id"], "inner")
+        receipts.select("customer_id", "group_id", "transaction_id")
+        .join(sku_lines, ["transaction_id", "group_id"], "inner")
+        .distinct()
         .groupBy("customer_id", "group_id", "sku_id")
         .agg(F.count(F.lit(1)).alias("holding"))
     )
@@ -393,7 +390,7 @@ def cross_sell_sku(
             .agg(F.count(F.lit(1)).alias("receipts"))
         )
         excluded = (
-            _receipts_holding_sku(tables, m)
+            _receipts_holding_sku(tables, m, top)
             .join(receipts, ["customer_id", "group_id"], "inner")
             .where(F.lit(100) * F.col("holding").cast("decimal(20,0)") > cap * F.col("receipts").cast("decimal(20,0)"))
             .select("customer_id", "group_id", "sku_id")

@@ -32,6 +32,8 @@ from basketlens.streaming.batchlog import BatchLog
 from basketlens.tables import FEED_SCHEMAS, SCHEMAS
 
 QUARANTINE_SCHEMA = "feed_file string, feed_line bigint, loaded_at timestamp_ntz, reason string, column_name string"
+#: Runs of a stream that can end after the same batch.
+RUN_ENDS = 10_000
 POSITIONS_SCHEMA = "feed_file string, feed_line bigint"
 
 
@@ -82,23 +84,30 @@ def stream_check_feed_load(
     """Run the line feed stream to its end against ``receipts`` (which may
     still grow while lines arrive); returns the enlarged checks and the
     orphan lines left at the end, which are also written to a folder
-    ``orphans-<run>`` beside the log's batches."""
+    ``orphans-<run>`` beside the log's batches.
+
+    Lines whose header came after them are stored at the end of the run, in a
+    log of their own (``late``) that also holds what is still waiting then.
+    """
     spark = base_checks.sparkSession
     line_schema = conform_check_feed(spark.createDataFrame([], FEED_SCHEMAS["check_feed"])).rows.schema
+    late_log = BatchLog(spark, f"{log.root}/late")
+
+    def last_batch() -> int:
+        return max([int(p.split("batch=")[-1].split("/")[0]) for p in log.committed_paths("pending")], default=-1)
 
-    def pending_before(batch_id: int) -> DataFrame:
-        # The pending set after the latest committed batch before this one.
-        paths = [p for p in log.committed_paths("pending") if int(p.split("batch=")[1].split("/")[0]) < batch_id]
-        if not paths:
-            return spark.createDataFrame([], line_schema)
-        return spark.read.schema(line_schema).parquet(paths[-1])
+    def waiting_now() -> DataFrame:
+        # The end of a run after the latest batch has the last word on what waits.
+        ends = [p for p in late_log.committed_paths("pending") if int(p.split("batch=")[-1].split("/")[0]) // RUN_ENDS == last_batch() + 1]
+        paths = ends or log.committed_paths("pending")
+        return spark.read.schema(line_schema).parquet(paths[-1]) if paths else spark.createDataFrame([], line_schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
         seen = log.read("positions", _empty(spark, POSITIONS_SCHEMA).schema)
         typed = conform_check_feed(batch.join(seen, FEED_KEY, "left_anti"))
-        waiting = pending_before(batch_id).unionByName(typed.rows)
+        waiting = waiting_now().unionByName(typed.rows)
         flagged = waiting.join(known_ids(receipts, waiting), "transaction_id", "left")
         log.write(batch_id, {
             "appended": flagged.where(F.col("_known").isNotNull()).select(*CHECK_COLUMNS),
@@ -108,14 +117,15 @@ def stream_check_feed_load(
         })
 
     run_to_end(feed, handle, checkpoint)
-    # Headers may have come after the last line file.  These lines stay in the
-    # pending set, so that the next run's first batch stores them once.
-    left = log.committed_paths("pending")
-    pending = spark.read.schema(line_schema).parquet(left[-1]) if left else spark.createDataFrame([], line_schema)
-    flagged = pending.join(known_ids(receipts, pending), "transaction_id", "left")
-    late = flagged.where(F.col("_known").isNotNull()).select(*CHECK_COLUMNS)
-    orphans = flagged.where(F.col("_known").isNull()).select(*line_schema.fieldNames())
+    # Headers may have come after the last line file.
+    waiting = waiting_now()
+    flagged = waiting.join(known_ids(receipts, waiting), "transaction_id", "left")
+    late_log.write((last_batch() + 1) * RUN_ENDS + len(late_log.committed_paths("pending")), {
+        "appended": flagged.where(F.col("_known").isNotNull()).select(*CHECK_COLUMNS),
+        "pending": flagged.where(F.col("_known").isNull()).select(*line_schema.fieldNames()),
+    })
+    orphans = waiting_now()
     reasons = orphans.select(*FEED_KEY, "loaded_at", F.lit("orphan").alias("reason"), F.lit("transaction_id").alias("column_name"))
     reasons.write.parquet(f"{log.root}/orphans-{uuid.uuid4().hex}")
-    checks = base_checks.select(*CHECK_COLUMNS).unionByName(log.read("appended", SCHEMAS["checks"])).unionByName(late)
-    return checks, orphans
+    appended = [x.read("appended", SCHEMAS["checks"]) for x in (log, late_log)]
+    return base_checks.select(*CHECK_COLUMNS).unionByName(appended[0]).unionByName(appended[1]), orphans

@@ -3,6 +3,7 @@ their queries; approximate segments stay within their tolerance."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -12,6 +13,7 @@ from basketlens import jobs, read_tables
 from basketlens.operators.customers import approx_check_segment, approx_frequency_segment, check_segment, frequency_segment
 from basketlens.plans.materialize import materialize_marts, read_marts
 from basketlens.sources.store import TableStore
+from basketlens.tables import FEED_SCHEMAS, SCHEMAS
 
 
 def _bag(df):
@@ -105,3 +107,32 @@ def test_stream_restart_does_not_double_count(spark, small, tmp_path):
     batch = tables.receipts.limit(5)
     log.write(0, {"partial": batch})
     assert _bag(activity.merged_activity(log.read("partial", spark.createDataFrame([], activity.ACTIVITY_SCHEMA).schema))) == first
+
+
+def test_lines_before_their_header_are_stored_once(spark, tmp_path):
+    from basketlens.streaming.batchlog import BatchLog
+    from basketlens.streaming.loads import feed_stream, stream_check_feed_load
+
+    def line(number, receipt):
+        # A made-up line of the tills' feed.
+        return ("till", number, dt.datetime(2024, 7, 2), str(receipt), "4600000000001", "1", "10.00", "10.00", "0")
+
+    def arrives(*rows):
+        spark.createDataFrame(list(rows), FEED_SCHEMAS["check_feed"]).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+
+    def run(*known):
+        receipts = spark.createDataFrame([(i, 1, None, None, None) for i in known], SCHEMAS["receipts"])
+        feed = feed_stream(spark, str(tmp_path / "feed"), "check_feed")
+        checks, orphans = stream_check_feed_load(spark.createDataFrame([], SCHEMAS["checks"]), receipts, feed, log, str(tmp_path / "checkpoint"))
+        return sorted(r["transaction_id"] for r in checks.collect()), sorted(r["transaction_id"] for r in orphans.collect())
+
+    log = BatchLog(spark, str(tmp_path / "log"))
+    arrives(line(1, 1), line(2, 2), line(3, 3))
+    arrives(line(4, 4), line(2, 2))
+    assert run(1) == ([1], [2, 3, 4])
+    # A header comes after the last line file: its line is stored by a run without new lines, and stays stored.
+    assert run(1, 2) == ([1, 2], [3, 4])
+    assert run(1, 2) == ([1, 2], [3, 4])
+    arrives(line(5, 2), line(6, 5))
+    assert run(1, 2, 3) == ([1, 2, 2, 3], [4, 5])
+    assert run(1, 2, 3, 4, 5) == ([1, 2, 2, 3, 4, 5], [])
