@@ -13,10 +13,10 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import backtest, base, baskets, customers as cu, groups as gr, history as hi, integrity, offers as of
+from basketlens.operators import backtest, base, baskets, clusters, customers as cu, groups as gr, history as hi, integrity, offers as of
 from basketlens.operators import price_response as prices, recommendations, registrations, returns, shared_cards as shared
 from basketlens.operators.marts import Marts
-from basketlens.plans import materialize, reports, scenarios
+from basketlens.plans import dispatch, materialize, reports, scenarios
 from basketlens.plans.cohort_retention import cohort_retention as _cohort_retention
 from basketlens.plans.margin_report import margin_report as _margin_report
 from basketlens.sources import delimited, feeds
@@ -386,7 +386,10 @@ def group_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def offer_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Every offer kind for all customers, computed over one shared set of marts."""
-    marts = staged_marts(spark, folder, "offer_campaign")
+    return _campaign(spark, folder, staged_marts(spark, folder, "offer_campaign"))
+
+
+def _campaign(spark: SparkSession, folder: str, marts: Marts) -> DataFrame:
     return reports.offer_campaign(
         marts,
         average_check_offers(spark, folder, marts=marts),
@@ -449,6 +452,25 @@ def margin_report(spark: SparkSession, folder: str) -> DataFrame:
     return _margin_report(history, _store(spark, "margin_report"))
 
 
+def campaign_dispatch(spark: SparkSession, folder: str, control_share: float = 0.1) -> DataFrame:
+    """Each person with an offer, their address, and who is held back; also writes the merged cards and the mailings."""
+    t, work = _t(spark, folder), work_folder(spark, "campaign_dispatch")
+    store = TableStore(spark, work)
+    store.commit("cards", {"data": registrations.merged_cards(t, registrations.merge_registrations(t.personal_information))})
+    marts = Marts(t.with_tables(cards=store.read("cards")), staging=store)
+    store.commit("offers", {"data": _campaign(spark, folder, marts)})
+    offers = store.read("offers")
+    store.commit("dispatch", {"data": dispatch.campaign_dispatch(offers, marts.customers, t.personal_information, control_share)})
+    dispatch.write_mailings(store.read("dispatch"), offers, f"{work}/mailings")
+    return store.read("dispatch")
+
+
+def customer_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Customers grouped by the product groups they buy."""
+    store = _store(spark, "customer_clusters")
+    return clusters.customer_clusters(Marts(_t(spark, folder), staging=store).purchase_history, store, k=k)
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's new customers still buy in later months."""
     return _cohort_retention(_t(spark, folder))

@@ -9,12 +9,14 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens import jobs, read_tables
 from basketlens.functions.time import ntz_literal
 from basketlens.operators.baskets import pair_counts, sku_pairs
+from basketlens.operators.clusters import buying_profiles, customer_clusters
 from basketlens.operators.customers import activity_at, customer_segment, segments_at
 from basketlens.operators.offers import average_check_offers
 from basketlens.operators.registrations import merge_registrations, merged_cards
@@ -198,3 +200,45 @@ def test_scenarios_count_the_offers_of_their_limits(spark, small):
     # No customer churns at a negative rate, so nobody gets an offer.
     none = jobs.campaign_scenarios(spark, small, [jobs.scenarios.Scenario("none", -1e9, 0, 0)]).collect()
     assert [tuple(r)[2:] for r in none] == [(0, 0, None)] * 3
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_dispatch_holds_back_an_exact_share(spark, data_dir, size):
+    folder = os.path.join(data_dir, size)
+    rows = jobs.campaign_dispatch(spark, folder, control_share=0.29).collect()
+    assert Counter(map(tuple, rows)) == _bag(jobs.campaign_dispatch(spark, folder, control_share=0.29))
+    people = {r["customer_id"]: r for r in read_tables(spark, folder).personal_information.collect()}
+    reached, held = Counter(), Counter()
+    for r in rows:
+        person = people.get(r["customer_id"])
+        contacts = [((person and person[c]) or "").strip() for c in ("customer_primary_email", "customer_primary_phone")]
+        expected = ("email", contacts[0]) if contacts[0] else ("phone", contacts[1]) if contacts[1] else ("none", None)
+        assert (r["channel"], r["address"]) == expected
+        assert r["address"] or not r["held_back"]
+        reached[r["customer_segment"]] += r["address"] is not None
+        held[r["customer_segment"]] += r["held_back"]
+    assert rows and all(held[s] == 29 * n // 100 for s, n in reached.items())
+
+
+def test_clusters_are_as_tight_as_other_divisions(spark, small, tmp_path):
+    history = jobs.purchase_history(spark, small)
+    profiles = {r[0]: r[1] for r in buying_profiles(history).collect()}
+    found = dict(jobs.customer_clusters(spark, small).collect())
+    assert found.keys() == profiles.keys() and set(found.values()) <= set(range(1, 9))
+    points, labels = np.array([profiles[c] for c in found]), np.array(list(found.values()))
+
+    def spread(labels):
+        return sum(((points[labels == c] - points[labels == c].mean(axis=0)) ** 2).sum() for c in set(labels.tolist()))
+
+    draw, best = np.random.default_rng(1), np.inf
+    for _ in range(100):
+        means = points[draw.choice(len(points), 8, replace=False)]
+        for _ in range(30):
+            other = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+            means = np.array([points[other == c].mean(axis=0) if (other == c).any() else means[c] for c in range(8)])
+        best = min(best, spread(other))
+    assert spread(labels) <= 1.1 * best, (spread(labels), best)
+
+    few = history.join(spark.createDataFrame([(c,) for c in list(found)[:5]], "customer_id long"), "customer_id")
+    apart = dict(customer_clusters(few, TableStore(spark, str(tmp_path / "few")), k=8).collect())
+    assert len(apart) == 5 and len(set(apart.values())) == len({tuple(profiles[c]) for c in apart})
