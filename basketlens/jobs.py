@@ -326,8 +326,7 @@ def load_receipt_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts with the feed's new ones, which are committed to a fresh store."""
     t = _t(spark, folder)
     store = TableStore(spark, work_folder(spark, "load_receipt_feed"))
-    loaded = feeds.load_receipt_feed(t.receipts, t.receipt_feed)
-    store.commit("receipts", {"data": loaded.appended, "quarantine": loaded.quarantine})
+    materialize.store_load(store, "receipts", feeds.load_receipt_feed(t.receipts, t.receipt_feed))
     return t.receipts.unionByName(store.read("receipts"))
 
 

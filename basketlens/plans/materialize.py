@@ -10,12 +10,13 @@ so readers never see marts of different builds.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from basketlens.operators.groups import GROUP_COLUMNS
 from basketlens.operators.marts import Marts
-from basketlens.sources.feeds import load_check_feed, load_receipt_feed
+from basketlens.sources.feeds import Loaded, load_check_feed, load_receipt_feed
 from basketlens.sources.store import TableStore
 from basketlens.tables import Tables
 
@@ -49,6 +50,15 @@ def read_marts(tables: Tables, store: TableStore, *, as_of: dt.datetime | None =
     return Marts(tables, as_of, stored=stored | {"groups": stored["groups_with_offer_inputs"].select(*GROUP_COLUMNS)})
 
 
+def store_load(store: TableStore, name: str, loaded: Loaded) -> None:
+    """Publish a load's new rows, quarantine and loaded positions together, all taken from the feed as judged once."""
+    version = store.start(name)
+    loaded = replace(loaded, feed=store.write(name, version, "feed", loaded.feed))
+    for part, rows in (("data", loaded.appended), ("quarantine", loaded.quarantine), ("loaded_positions", loaded.appended_positions)):
+        store.write(name, version, part, rows)
+    store.publish(name, version)
+
+
 def load_feeds(tables: Tables, store: TableStore) -> Tables:
     """Append the tills' feeds to receipts and checks.
 
@@ -65,11 +75,11 @@ def load_feeds(tables: Tables, store: TableStore) -> Tables:
         return base if added is None else base.unionByName(added)
 
     rec = load_receipt_feed(grown("receipts", tables.receipts), tables.receipt_feed, store.read_all("receipts", "loaded_positions"))
-    store.commit("receipts", {"data": rec.appended, "quarantine": rec.quarantine, "loaded_positions": rec.appended_positions})
+    store_load(store, "receipts", rec)
     receipts = grown("receipts", tables.receipts)
 
     chk = load_check_feed(tables.checks, receipts, tables.check_feed, store.read_all("checks", "loaded_positions"))
-    store.commit("checks", {"data": chk.appended, "quarantine": chk.quarantine, "loaded_positions": chk.appended_positions})
+    store_load(store, "checks", chk)
     return tables.with_tables(receipts=receipts, checks=grown("checks", tables.checks))
 
 

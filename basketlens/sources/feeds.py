@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.sources.text import blank_to_null, first_failure, parse_decimal, parse_id, parse_till_time
@@ -25,10 +25,18 @@ CHECK_COLUMNS = [f.name for f in SCHEMAS["checks"].fields]
 
 @dataclass(frozen=True)
 class Conformed:
-    """Typed rows and the quarantine (feed_file, feed_line, loaded_at, reason, column)."""
+    """The feed's rows with typed columns; ``column_name`` is the first that cannot be typed, or null."""
 
-    rows: DataFrame
-    quarantine: DataFrame
+    typed: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.typed.where(F.col("column_name").isNull()).drop("column_name")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """feed_file, feed_line, loaded_at, reason and column_name of the others."""
+        return self.typed.where(F.col("column_name").isNotNull()).select(*FEED_KEY, "loaded_at", F.lit("unparseable").alias("reason"), "column_name")
 
 
 def _distinct_positions(feed: DataFrame) -> DataFrame:
@@ -36,16 +44,8 @@ def _distinct_positions(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(FEED_KEY)
 
 
-def _split(df: DataFrame, values: dict, checks: list, keep: list[str]) -> Conformed:
-    staged = df.select(
-        *FEED_KEY, "loaded_at", *[v.alias(k) for k, v in values.items()],
-        first_failure(checks).alias("_failed"),
-    )
-    rows = staged.where(F.col("_failed").isNull()).select(*FEED_KEY, "loaded_at", *keep)
-    quarantine = staged.where(F.col("_failed").isNotNull()).select(
-        *FEED_KEY, "loaded_at", F.lit("unparseable").alias("reason"), F.col("_failed").alias("column_name")
-    )
-    return Conformed(rows, quarantine)
+def _conformed(df: DataFrame, values: dict, checks: list) -> Conformed:
+    return Conformed(df.select(*FEED_KEY, "loaded_at", *[v.alias(k) for k, v in values.items()], first_failure(checks).alias("column_name")))
 
 
 def conform_receipt_feed(feed: DataFrame) -> Conformed:
@@ -68,7 +68,7 @@ def conform_receipt_feed(feed: DataFrame) -> Conformed:
         "transaction_id": tid, "customer_card_id": card, "transaction_summ": summ,
         "transaction_datetime": ts, "transaction_store_id": store,
     }
-    return _split(raw, values, checks, RECEIPT_COLUMNS)
+    return _conformed(raw, values, checks)
 
 
 def conform_check_feed(feed: DataFrame) -> Conformed:
@@ -93,7 +93,7 @@ def conform_check_feed(feed: DataFrame) -> Conformed:
         "transaction_id": tid, "sku_id": sku, "sku_amount": amount, "sku_summ": summ,
         "sku_summ_paid": paid, "sku_discount": disc,
     }
-    return _split(raw, values, checks, CHECK_COLUMNS)
+    return _conformed(raw, values, checks)
 
 
 def known_ids(table: DataFrame, rows: DataFrame) -> DataFrame:
@@ -115,13 +115,47 @@ def known_ids(table: DataFrame, rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Loaded:
-    """The enlarged table, the rows appended to it, the quarantine and the
-    feed positions of the appended rows."""
+    """What a load does with each feed row.
+
+    ``feed`` holds the typed rows with the ``reason`` why a row is not loaded
+    (null for those that are) and the ``column_name`` at fault.  Store it and
+    ``replace`` it by the stored table before writing several of the parts, so
+    that its joins run once.
+    """
+
+    base: DataFrame
+    feed: DataFrame
+
+    @property
+    def appended(self) -> DataFrame:
+        return self.feed.where(F.col("reason").isNull()).select(*self.base.columns)
+
+    @property
+    def table(self) -> DataFrame:
+        """The enlarged table."""
+        return self.base.unionByName(self.appended)
+
+    @property
+    def appended_positions(self) -> DataFrame:
+        return self.feed.where(F.col("reason").isNull()).select(*FEED_KEY)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.feed.where(F.col("reason").isNotNull()).select(*FEED_KEY, "loaded_at", "reason", "column_name")
 
-    table: DataFrame
-    appended: DataFrame
-    quarantine: DataFrame
-    appended_positions: DataFrame | None = None
+
+def judged(rows: DataFrame, fault: Column, reason: str, columns: list[str]) -> DataFrame:
+    """``rows`` with the reason why each is not loaded: it cannot be typed, or ``fault`` holds for its transaction id."""
+    unparseable = F.col("column_name").isNotNull()
+    return rows.select(
+        *FEED_KEY, "loaded_at", *columns,
+        F.when(unparseable, "unparseable").when(fault, reason).alias("reason"),
+        F.when(unparseable, F.col("column_name")).when(fault, "transaction_id").alias("column_name"),
+    )
+
+
+def _not_loaded(feed: DataFrame, loaded_positions: DataFrame | None) -> DataFrame:
+    return feed if loaded_positions is None else feed.join(loaded_positions.select(*FEED_KEY), FEED_KEY, "left_anti")
 
 
 def load_receipt_feed(receipts: DataFrame, feed: DataFrame, loaded_positions: DataFrame | None = None) -> Loaded:
@@ -133,23 +167,17 @@ def load_receipt_feed(receipts: DataFrame, feed: DataFrame, loaded_positions: Da
     A typed row is a key conflict, and is not loaded, when its transaction id
     is already in ``receipts`` or sits on more than one feed position.
     """
-    typed = conform_receipt_feed(feed if loaded_positions is None else feed.join(loaded_positions.select(*FEED_KEY), FEED_KEY, "left_anti"))
-    per_id = typed.rows.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_positions"))
-    flagged = (
-        typed.rows.join(per_id, "transaction_id", "inner")
-        .join(known_ids(receipts, typed.rows), "transaction_id", "left")
-    )
+    conformed = conform_receipt_feed(_not_loaded(feed, loaded_positions))
+    per_id = conformed.rows.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_positions"))
+    rows = conformed.typed.join(per_id, "transaction_id", "left").join(known_ids(receipts, conformed.rows), "transaction_id", "left")
     conflict = (F.col("_positions") > 1) | F.col("_known").isNotNull()
-    appended = flagged.where(~conflict).select(*RECEIPT_COLUMNS)
-    conflicts = flagged.where(conflict).select(
-        *FEED_KEY, "loaded_at", F.lit("key_conflict").alias("reason"), F.lit("transaction_id").alias("column_name")
-    )
-    return Loaded(
-        receipts.select(*RECEIPT_COLUMNS).unionByName(appended),
-        appended,
-        typed.quarantine.unionByName(conflicts),
-        flagged.where(~conflict).select(*FEED_KEY),
-    )
+    return Loaded(receipts.select(*RECEIPT_COLUMNS), judged(rows, conflict, "key_conflict", RECEIPT_COLUMNS))
+
+
+def judged_lines(conformed: Conformed, receipts: DataFrame) -> DataFrame:
+    """Typed lines with the reason why each is not loaded; one whose receipt is unknown is an orphan."""
+    rows = conformed.typed.join(known_ids(receipts, conformed.rows), "transaction_id", "left")
+    return judged(rows, F.col("_known").isNull(), "orphan", CHECK_COLUMNS)
 
 
 def load_check_feed(
@@ -165,21 +193,5 @@ def load_check_feed(
     runs (``loaded_positions``: feed_file, feed_line) are skipped; store the
     ``appended_positions`` of this run together with the enlarged table.
     """
-    typed = conform_check_feed(feed)
-    if loaded_positions is not None:
-        typed = Conformed(
-            typed.rows.join(loaded_positions.select(*FEED_KEY), FEED_KEY, "left_anti"),
-            typed.quarantine.join(loaded_positions.select(*FEED_KEY), FEED_KEY, "left_anti"),
-        )
-    flagged = typed.rows.join(known_ids(enlarged_receipts, typed.rows), "transaction_id", "left")
-    appended_rows = flagged.where(F.col("_known").isNotNull())
-    appended = appended_rows.select(*CHECK_COLUMNS)
-    orphans = flagged.where(F.col("_known").isNull()).select(
-        *FEED_KEY, "loaded_at", F.lit("orphan").alias("reason"), F.lit("transaction_id").alias("column_name")
-    )
-    return Loaded(
-        checks.select(*CHECK_COLUMNS).unionByName(appended),
-        appended,
-        typed.quarantine.unionByName(orphans),
-        appended_rows.select(*FEED_KEY),
-    )
+    conformed = conform_check_feed(_not_loaded(feed, loaded_positions))
+    return Loaded(checks.select(*CHECK_COLUMNS), judged_lines(conformed, enlarged_receipts))

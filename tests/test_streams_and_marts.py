@@ -122,7 +122,7 @@ def test_lines_before_their_header_are_stored_once(spark, tmp_path):
 
     def run(*known):
         receipts = spark.createDataFrame([(i, 1, None, None, None) for i in known], SCHEMAS["receipts"])
-        feed = feed_stream(spark, str(tmp_path / "feed"), "check_feed")
+        feed = feed_stream(spark, str(tmp_path / "feed"), "check_feed", batch_bytes=1)
         checks, orphans = stream_check_feed_load(spark.createDataFrame([], SCHEMAS["checks"]), receipts, feed, log, str(tmp_path / "checkpoint"))
         return sorted(r["transaction_id"] for r in checks.collect()), sorted(r["transaction_id"] for r in orphans.collect())
 
@@ -136,3 +136,37 @@ def test_lines_before_their_header_are_stored_once(spark, tmp_path):
     arrives(line(5, 2), line(6, 5))
     assert run(1, 2, 3) == ([1, 2, 2, 3], [4, 5])
     assert run(1, 2, 3, 4, 5) == ([1, 2, 2, 3, 4, 5], [])
+
+
+def test_receipts_from_files_in_any_order(spark, tmp_path):
+    """Of repeated new ids the first to arrive wins, even if its file is read last."""
+    from basketlens.streaming.batchlog import BatchLog
+    from basketlens.streaming.loads import feed_stream, receipt_quarantine, stream_receipt_feed_load
+
+    def header(file, number, day, receipt, total):
+        # A made-up header of the tills' feed.
+        return (file, number, dt.datetime(2024, 7, day), receipt, "5", total, "03.02.2024 7:05:09", "1")
+
+    def arrives(*rows):
+        spark.createDataFrame(list(rows), FEED_SCHEMAS["receipt_feed"]).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+
+    def run():
+        feed = feed_stream(spark, str(tmp_path / "feed"), "receipt_feed", batch_bytes=1)
+        receipts = stream_receipt_feed_load(base, feed, log, str(tmp_path / "checkpoint"))
+        refused = {(r.feed_file, r.feed_line): (r.reason, r.column_name) for r in receipt_quarantine(log).collect()}
+        return sorted((r.transaction_id, int(r.transaction_summ)) for r in receipts.collect()), refused
+
+    base = spark.createDataFrame([(1, 5, 100, None, 1)], "transaction_id long, customer_card_id long, s int, transaction_datetime timestamp_ntz, transaction_store_id long")
+    base = base.selectExpr("transaction_id", "customer_card_id", "cast(s as decimal(12,2)) transaction_summ", "transaction_datetime", "transaction_store_id")
+    log = BatchLog(spark, str(tmp_path / "log"))
+    arrives(header("b", 1, 3, "2", "20"), header("b", 2, 3, "1", "99"), header("b", 3, 3, "3", "30"))
+    arrives(header("b", 1, 3, "2", "20"), header("b", 4, 3, "4", "junk"), header("b", 5, 4, "3", "31"))
+    known = ("key_conflict", "transaction_id")
+    assert run() == ([(1, 100), (2, 20), (3, 30)], {("b", 2): known, ("b", 4): ("unparseable", "transaction_summ"), ("b", 5): known})
+    assert len(log.batches()) == 2
+    # An earlier header comes in a later file.
+    arrives(header("a", 1, 2, "2", "21"))
+    receipts, refused = run()
+    assert receipts == [(1, 100), (2, 21), (3, 30)]
+    assert refused.keys() == {("b", 1), ("b", 2), ("b", 4), ("b", 5)}
+    assert run() == (receipts, refused)
