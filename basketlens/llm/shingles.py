@@ -16,12 +16,12 @@ def shingle_sets(rows: Texts, size: int, separators: bytes) -> tuple[np.ndarray,
     none, has one shingle of them all.
     """
     data, starts, ends, first = rows.words(separators)
-    words = Rolling(data).spans(starts, ends)
+    words = Rolling(data).words(starts, ends)
     counts = np.diff(first)
     n = len(words) - size + 1
-    hashes = np.zeros(0, np.uint64)
-    row = np.repeat(np.arange(len(rows), dtype=np.int32), counts)
+    hashes, row = np.zeros(0, np.uint64), np.zeros(0, np.int32)
     if n > 0:
+        row = np.repeat(np.arange(len(rows), dtype=np.int32), counts)
         sums = np.zeros(n, np.uint64)
         for k in range(size):
             sums = (sums + words[k : k + n]) * np.uint64(GOLDEN + 2 * k)

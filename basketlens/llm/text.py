@@ -6,6 +6,8 @@ at once.  This module cuts the batches into chunks of bounded size (a
 document is never cut; one longer than the bound is a chunk of its own),
 finds words, and hashes words and byte strings with a rolling polynomial
 modulo 2**64, which gives the same value for the same bytes in every task.
+Some regular strings of many hundred bytes share a value whatever the
+polynomial's base is, so long words get a digest instead.
 """
 
 from __future__ import annotations
@@ -13,12 +15,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
+#: Bytes from which on a word is hashed by a digest.
+LONG_WORD = 256
 BASE = 0x9E3779B97F4A7C15 | 1
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -62,6 +67,7 @@ class Rolling:
     """Hashes of any substrings of one byte array."""
 
     def __init__(self, data: np.ndarray):
+        self.data = data
         self.up, self.down = _grown_powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_byte_values()[data] * self.up[: len(data)], out=self.sums[1:])
@@ -69,6 +75,13 @@ class Rolling:
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
 
+    def words(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """As ``spans``, for spans that do not overlap and may be long."""
+        hashes = self.spans(starts, ends)
+        for i in np.flatnonzero(ends - starts >= LONG_WORD):
+            hashes[i] = int.from_bytes(blake2b(self.data[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
+        return hashes
+
     def windows(self, width: int) -> np.ndarray:
         """The hash of the ``width`` bytes from each position on."""
         n = len(self.sums) - width

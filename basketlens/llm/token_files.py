@@ -113,7 +113,7 @@ class Words:
         data, starts, ends, first = self.words(rows)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(rows), np.int64)
-        which, distinct = pd.factorize(Rolling(data).spans(starts, ends))
+        which, distinct = pd.factorize(Rolling(data).words(starts, ends))
         # In order, the words are looked up side by side in memory.
         order = np.argsort(distinct)
         distinct, which = distinct[order], np.argsort(order)[which]
