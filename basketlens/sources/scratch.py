@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: For each open ``removed_afterwards`` block the folders made since it began.
+_made: list[list[str]] = []
+
+
 def work_folder(spark: SparkSession, job: str) -> str:
     """A fresh path for one run of a job that writes tables."""
-    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"
+    for made in _made:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def removed_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders that jobs make inside the block when it ends.
+
+    A job's result may be read from its folder, so store or collect it inside
+    the block.  Exports and loads that name no folder of their own go too;
+    marts stored for later jobs stay.
+    """
+    made: list[str] = []
+    _made.append(made)
+    try:
+        yield
+    finally:
+        _made[:] = [x for x in _made if x is not made]
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
