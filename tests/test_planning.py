@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from basketlens.operators.baskets import pair_counts, sku_pairs
 from basketlens.operators.clusters import buying_profiles, customer_clusters
 from basketlens.operators.customers import activity_at, customer_segment, segments_at
 from basketlens.operators.offers import average_check_offers
+from basketlens.operators.recommendations import _best_of_range, _table_of_chances
 from basketlens.operators.registrations import merge_registrations, merged_cards
 from basketlens.operators.returns import return_forecast
 from basketlens.sources.store import TableStore
@@ -119,6 +121,25 @@ def test_recommendations_are_new_sold_nearby_and_hit(spark, data_dir, size):
     assert hits >= 0.8 * by_popularity - 2, (hits, by_popularity)
 
 
+def test_scores_are_summed_a_few_at_a_time(spark):
+    draw = random.Random(5)
+    chances = {(sku, other): draw.randint(1, 5) for sku in range(30) for other in draw.sample(range(40), 6)}
+    baskets = {customer: draw.sample(range(45), draw.randint(0, 12)) for customer in range(25)}
+    store = draw.sample(range(50), 20)
+    expected = []
+    for customer, skus in baskets.items():
+        def order(sku, skus=skus):
+            return -sum(chances.get((own, sku), 0) for own in skus), store.index(sku)
+        best = sorted(set(store) - set(skus), key=order)[:4]
+        expected += [(customer, at + 1, sku) for at, sku in enumerate(best)]
+    model = _table_of_chances(spark.createDataFrame([(*pair, x) for pair, x in chances.items()], "sku_id long, candidate long, chance long"))
+    customers = pa.table({"customer_id": list(baskets), "skus": pa.array(baskets.values(), pa.list_(pa.int64()))})
+    range_ = pa.table({"sku_id": store[::-1], "place": list(range(20, 0, -1))})
+    for held in (1, 70, 10_000):
+        found = _best_of_range(model, 4, held)(customers, range_)
+        assert list(zip(*found.to_pydict().values(), strict=True)) == expected, held
+
+
 def test_backtest_makes_the_offers_of_that_day(spark, small):
     tables, cut = read_tables(spark, small), jobs.BACKTEST_CUT
     past = _before(tables, cut).with_tables(analysis_date=spark.createDataFrame([(cut,)], "analysis_formation timestamp_ntz"))
