@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basketlens.llm.coder import compress, decompress
+from basketlens.llm.jobs import sampled_pieces
 from basketlens.llm.pieces import decode_pieces, encode_pieces
 from basketlens.llm.shingles import shingle_sets
 from basketlens.llm.text import SPACES, texts
@@ -87,6 +88,20 @@ def test_pieces_decode_to_the_same_text(spark):
     assert all(r.restored for r in encode_pieces(docs, file, digests=True).collect())
 
 
+@needs_files
+def test_sampled_pieces_are_returned_and_restore_every_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", TOKENIZERS)
+    file = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    docs = spark.createDataFrame(list(enumerate([*TEXTS, None])), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in sampled_pieces(spark, str(tmp_path)).collect()}
+    assert {k: r.pieces for k, r in found.items()} == {r.doc_id: r.pieces for r in encode_pieces(docs, file).collect()}
+    for r in found.values():
+        assert r.restored and r.piece_count == len(r.pieces) and r.pieces_crc32 == zlib.crc32(np.array(r.pieces, "<u4").tobytes())
+    broken = decode_pieces(spark.createDataFrame([(1, None), (2, [])], "doc_id long, pieces array<int>"), file)
+    assert {r.doc_id: r.text for r in broken.collect()} == {1: None, 2: ""}
+
+
 @needs_files
 def test_pieces_are_drawn_by_their_probability(spark):
     from basketlens.llm.pieces import vocabulary
