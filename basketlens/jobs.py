@@ -98,7 +98,7 @@ def groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def _groups_with_margin(spark: SparkSession, folder: str, job: str, **margin) -> DataFrame:
     m = staged_marts(spark, folder, job)
-    return gr.groups(m.tables, history=m.purchase_history, stats=m.pair_line_stats, **margin)
+    return gr.groups(m.tables, parts=m.receipt_groups, **margin)
 
 
 def groups_margin_last_days(spark: SparkSession, folder: str, days: int = RECENT_DAYS) -> DataFrame:

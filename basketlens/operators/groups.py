@@ -1,7 +1,7 @@
 """Customer x product-group metrics and the groups mart.
 
-All per-pair frames are aggregates keyed by (customer_id, group_id), so the
-joins that assemble the mart meet co-partitioned inputs.  Per-customer range
+The mart takes all figures of a customer from one shuffle of their receipts'
+groups.  For very busy customers, and for single measures, per-customer range
 counts and per-pair gap sequences go through ``basketlens.functions.sequences``,
 which splits every key by day so that no single task sorts a hot customer.
 """
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from basketlens.functions.sequences import gap_summary, windowed_totals
 from basketlens.functions.time import MICROS_PER_DAY, epoch_micros, micros_to_days, ntz_literal
 from basketlens.operators.base import analysis_instant_value
-from basketlens.operators.history import PAIR, group_frequency, pair_line_stats, purchase_history
+from basketlens.operators.history import (
+    PAIR, group_frequency, merged_line_stats, pair_line_stats, priced_history, purchase_history, receipt_groups,
+)
 from basketlens.tables import Tables
 
 GROUP_COLUMNS = [
@@ -31,6 +33,9 @@ GROUP_COLUMNS = [
     "group_average_discount",
 ]
 
+#: History rows up to which one task takes all of a customer's.
+BUSY_ROWS = 500_000
+
 # Exact per-pair inputs of the offer rules, kept beside the mart's columns.
 OFFER_INPUT_COLUMNS = ["depth_units", "gross_margin_sum", "gross_sum", "discounted_lines", "group_purchase"]
 
@@ -51,6 +56,16 @@ def margin_term() -> F.Column:
     )
 
 
+def history_sums() -> list[F.Column]:
+    """Margin, paid and gross sums, and the gross margin sum used by the reward rule."""
+    return [
+        F.sum(margin_term()).cast("decimal(38,12)").alias("group_margin"),
+        F.sum("group_summ_paid").alias("paid_sum"),
+        F.sum("group_summ").alias("gross_sum"),
+        F.sum(F.col("group_summ").cast("decimal(22,2)") - F.col("group_cost").cast("decimal(30,12)")).alias("gross_margin_sum"),
+    ]
+
+
 def pair_history_stats(history: DataFrame) -> DataFrame:
     """One aggregate of the priced history per (customer, group), both known:
     timed receipts, latest time, margin, paid and gross sums, and the
@@ -61,11 +76,7 @@ def pair_history_stats(history: DataFrame) -> DataFrame:
         .agg(
             F.count("transaction_datetime").alias("timed_receipts"),
             F.max("transaction_datetime").alias("last_priced_purchase"),
-            F.sum(margin_term()).cast("decimal(38,12)").alias("group_margin"),
-            F.sum("group_summ_paid").alias("paid_sum"),
-            F.sum("group_summ").alias("gross_sum"),
-            F.sum(F.col("group_summ").cast("decimal(22,2)") - F.col("group_cost").cast("decimal(30,12)"))
-            .alias("gross_margin_sum"),
+            *history_sums(),
         )
     )
 
@@ -215,6 +226,47 @@ def group_discounts(
     )
 
 
+def _figures_by_customer(parts: DataFrame) -> DataFrame:
+    """The figures behind the mart, from one shuffle of ``receipt_groups`` by customer.
+
+    How many history rows a customer has up to a time never falls with time.
+    So a pair's activity is the highest such count among its own rows less the
+    lowest count of earlier ones.
+    """
+    time, priced = epoch_micros("transaction_datetime"), F.col("price_rows") > 0
+    # Repartitioned first, so that only stored columns are shuffled.
+    rows = parts.where(F.col("customer_id").isNotNull()).repartition("customer_id").withColumn("_t", time).withColumn("_w", (priced & F.col("_t").isNotNull()).cast("long"))
+    so_far = Window.partitionBy("customer_id").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_upto", F.sum("_w").over(so_far)).withColumn("_before", F.col("_upto") - F.sum("_w").over(Window.partitionBy("customer_id", "_t")))
+    earlier = Window.partitionBy(*PAIR).orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+    pair = Window.partitionBy(*PAIR)
+    rows = (
+        rows.where(F.col("group_id").isNotNull())
+        .withColumn("_gap", F.when(F.col("_w") > 0, F.col("_t") - F.last(F.when(F.col("_w") > 0, F.col("_t")), ignorenulls=True).over(earlier)))
+        .withColumn("_lines", F.sum("group_purchase").over(pair))
+        .withColumn("_span", F.max("_t").over(pair) - F.min("_t").over(pair))
+    )
+    frequency = group_frequency(rows, "_lines", "_span")
+    timed = F.col("_t").isNotNull()
+    found = rows.groupBy(*PAIR).agg(
+        *merged_line_stats(),
+        *history_sums(),
+        F.max(F.when(priced, F.col("transaction_datetime"))).alias("last_priced_purchase"),
+        F.coalesce(F.max(F.when(timed, F.col("_upto"))) - F.min(F.when(timed, F.col("_before"))), F.lit(0)).alias("group_activity"),
+        F.max(frequency).alias("group_frequency"),
+        F.coalesce(F.avg(F.abs(micros_to_days(F.col("_gap")) / frequency - F.lit(1.0))), F.lit(1.0)).alias("group_stability_index"),
+        F.bool_or(priced).alias("_known"),
+    )
+    return found.where("_known")
+
+
+def _figures_by_day(tables: Tables, parts: DataFrame) -> DataFrame:
+    """As ``_figures_by_customer``, with each customer's rows spread over tasks by day."""
+    h, s = priced_history(parts), pair_line_stats(tables, parts)
+    base = s.withColumn("group_frequency", group_frequency(s)).join(pair_history_stats(h), PAIR)
+    return base.join(_activity(tables, False, h, s), PAIR).join(group_stability(tables, history=h, stats=s), PAIR)
+
+
 def groups(
     tables: Tables,
     *,
@@ -222,9 +274,9 @@ def groups(
     days: int | None = None,
     n: int | None = None,
     as_of: dt.datetime | None = None,
-    history: DataFrame | None = None,
-    stats: DataFrame | None = None,
+    parts: DataFrame | None = None,
     with_offer_inputs: bool = False,
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
     """Groups mart: affinity, churn, stability, margin and discount measures
     for every pair present both in the periods and in the priced history.
@@ -233,26 +285,22 @@ def groups(
     history), ``"last_days"`` (since ``days`` before the analysis date; pairs
     without a recent priced purchase are dropped) or ``"last_n"`` (each
     pair's latest ``n`` history rows).  ``with_offer_inputs`` keeps the exact
-    depth and gross-margin columns that the offer jobs need.
+    depth and gross-margin columns that the offer jobs need.  ``parts`` are
+    the ``receipt_groups``, best stored.  Customers with more than
+    ``busy_rows`` of them, such as a till's house card, are spread over tasks.
     """
-    h = _history(tables, history)
-    s = _stats(tables, stats)
+    parts = parts if parts is not None else receipt_groups(tables)
     instant_us = epoch_micros(ntz_literal(analysis_instant_value(tables, as_of)))
-    hist = pair_history_stats(h)
-
-    base = (
-        s.select(
-            *PAIR, "group_purchase", "discounted_lines", "min_rate_exact", "depth_units",
-            group_frequency(s).alias("group_frequency"),
-        )
-        .join(hist, PAIR, "inner")
-    )
-    activity = _activity(tables, False, h, s)
-    stability = group_stability(tables, history=h, stats=s)
+    # At most one customer for every busy_rows rows comes back.
+    owners = parts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").count()
+    busy = [r["customer_id"] for r in owners.where(F.col("count") > busy_rows).collect()]
+    columns = [*PAIR, *OFFER_INPUT_COLUMNS, "min_rate_exact", "paid_sum", "group_margin", "last_priced_purchase",
+               "group_frequency", "group_activity", "group_stability_index"]
+    figures = _figures_by_customer(parts.where(~F.col("customer_id").isin(busy)) if busy else parts).select(*columns)
+    if busy:
+        figures = figures.unionByName(_figures_by_day(tables, parts.where(F.col("customer_id").isin(busy))).select(*columns))
     mart = (
-        base.join(activity, PAIR, "inner")
-        .join(stability, PAIR, "inner")
-        .withColumn(
+        figures.withColumn(
             "group_affinity_index",
             F.try_divide(F.col("group_purchase").cast("double"), F.col("group_activity").cast("double")),
         )
@@ -267,12 +315,12 @@ def groups(
     if margin == "last_days":
         if days is None:
             raise ValueError("margin='last_days' needs days")
-        recent = group_margin_last_days(tables, days, as_of=as_of, history=h)
+        recent = group_margin_last_days(tables, days, as_of=as_of, history=priced_history(parts))
         mart = mart.drop("group_margin").join(recent, PAIR, "inner")
     elif margin == "last_n":
         if n is None:
             raise ValueError("margin='last_n' needs n")
-        latest = group_margin_last_n(tables, n, history=h)
+        latest = group_margin_last_n(tables, n, history=priced_history(parts))
         mart = mart.drop("group_margin").join(latest, PAIR, "inner")
     elif margin != "all":
         raise ValueError(f"unknown margin method {margin!r}")

@@ -18,6 +18,8 @@ from basketlens.tables import Tables
 
 HISTORY_KEY = ["customer_id", "transaction_id", "transaction_datetime", "group_id"]
 PAIR = ["customer_id", "group_id"]
+#: Price rows (about 100 bytes each) up to which the price list is sent to every task.
+BROADCAST_PRICES = 1_000_000
 
 
 def purchase_history(tables: Tables, *also: str) -> DataFrame:
@@ -37,10 +39,10 @@ def purchase_history(tables: Tables, *also: str) -> DataFrame:
     )
 
 
-def pair_line_stats(tables: Tables) -> DataFrame:
-    """One aggregate over the unpriced lines per (customer, group), both known:
-    first and last time, line count, smallest non-zero discount rate (exact),
-    count of discounted lines and the discount depth in 0.05-percent steps."""
+def _line_stats() -> list[Column]:
+    """Aggregates of receipt lines, priced or not: line count, smallest non-zero
+    discount rate (exact), count of discounted lines and the discount depth in
+    0.05-percent steps."""
     rate = F.when(
         (F.col("sku_summ") != 0) & F.col("sku_discount").isNotNull(),
         F.col("sku_discount") / F.col("sku_summ"),
@@ -56,33 +58,71 @@ def pair_line_stats(tables: Tables) -> DataFrame:
         rate != 0,
         F.when((remainder != 0) & negative, whole - F.lit(1)).otherwise(whole),
     )
-    return (
-        lines(tables)
-        .where(F.col("customer_id").isNotNull() & F.col("group_id").isNotNull())
-        .groupBy(*PAIR)
-        .agg(
-            F.min("transaction_datetime").alias("first_group_purchase_date"),
-            F.max("transaction_datetime").alias("last_group_purchase_date"),
-            F.count(F.lit(1)).alias("group_purchase"),
-            F.min(nonzero).alias("min_rate_exact"),
-            F.count_if(F.col("sku_discount") > 0).alias("discounted_lines"),
-            F.min(units).alias("depth_units"),
-        )
-        .withColumn(
-            "span_us",
-            epoch_micros("last_group_purchase_date") - epoch_micros("first_group_purchase_date"),
-        )
+    return [
+        F.count(F.lit(1)).alias("group_purchase"),
+        F.min(nonzero).alias("min_rate_exact"),
+        F.count_if(F.col("sku_discount") > 0).alias("discounted_lines"),
+        F.min(units).alias("depth_units"),
+    ]
+
+
+def receipt_groups(tables: Tables) -> DataFrame:
+    """What ``purchase_history`` and ``pair_line_stats`` are made of, in one pass over the lines.
+
+    One row for each key of the history, also where no line has a price at its
+    store: then ``price_rows`` is 0 and the history's sums are null.
+    """
+    prices = tables.stores.groupBy("transaction_store_id", "sku_id").agg(
+        F.count(F.lit(1)).cast("decimal(9,0)").alias("price_rows"), F.sum("sku_purchase_price").cast("decimal(17,2)").alias("unit_cost")
+    )
+    # Sent to every task, prices cost no shuffle of the lines.
+    if tables.stores.count() <= BROADCAST_PRICES:
+        prices = F.broadcast(prices)
+    return lines(tables).join(prices, ["transaction_store_id", "sku_id"], "left").groupBy(*HISTORY_KEY).agg(
+        F.coalesce(F.sum("price_rows"), F.lit(0)).cast("long").alias("price_rows"),
+        # A price listed twice counts its lines twice.
+        F.sum(F.col("unit_cost") * F.col("sku_amount")).cast("decimal(38,12)").alias("group_cost"),
+        F.sum(F.col("sku_summ") * F.col("price_rows")).cast("decimal(22,2)").alias("group_summ"),
+        F.sum(F.col("sku_summ_paid") * F.col("price_rows")).cast("decimal(22,2)").alias("group_summ_paid"),
+        *_line_stats(),
+    )
+
+
+def priced_history(parts: DataFrame) -> DataFrame:
+    """The purchase history in the rows of ``receipt_groups``."""
+    return parts.where("price_rows > 0").select(*HISTORY_KEY, "group_cost", "group_summ", "group_summ_paid")
+
+
+def merged_line_stats() -> list[Column]:
+    """Aggregates that add up the line statistics of ``receipt_groups``."""
+    return [
+        F.min("transaction_datetime").alias("first_group_purchase_date"),
+        F.max("transaction_datetime").alias("last_group_purchase_date"),
+        F.sum("group_purchase").alias("group_purchase"),
+        F.min("min_rate_exact").alias("min_rate_exact"),
+        F.sum("discounted_lines").alias("discounted_lines"),
+        F.min("depth_units").alias("depth_units"),
+    ]
+
+
+def pair_line_stats(tables: Tables, parts: DataFrame | None = None) -> DataFrame:
+    """One aggregate over the unpriced lines per (customer, group), both known:
+    first and last time and the line statistics; ``parts`` are stored ``receipt_groups``."""
+    rows = parts if parts is not None else lines(tables)
+    stats = merged_line_stats() if parts is not None else [*merged_line_stats()[:2], *_line_stats()]
+    return rows.where(F.col("customer_id").isNotNull() & F.col("group_id").isNotNull()).groupBy(*PAIR).agg(*stats).withColumn(
+        "span_us", epoch_micros("last_group_purchase_date") - epoch_micros("first_group_purchase_date")
     )
 
 
-def group_frequency(stats: DataFrame) -> Column:
+def group_frequency(stats: DataFrame, count: str = "group_purchase", span: str = "span_us") -> Column:
     """Days between purchases: 1.0 for a single line, else
     (seconds from first to last + 1) / (86400 x lines)."""
-    span_s = F.col("span_us").cast("double") / F.lit(1e6)
+    span_s = F.col(span).cast("double") / F.lit(1e6)
     return (
-        F.when(F.col("group_purchase") == 1, F.lit(1.0))
-        .when(F.col("span_us").isNull(), F.lit(None).cast("double"))
-        .otherwise((span_s + F.lit(1.0)) / (F.lit(86400.0) * F.col("group_purchase").cast("double")))
+        F.when(F.col(count) == 1, F.lit(1.0))
+        .when(F.col(span).isNull(), F.lit(None).cast("double"))
+        .otherwise((span_s + F.lit(1.0)) / (F.lit(86400.0) * F.col(count).cast("double")))
     )
 
 

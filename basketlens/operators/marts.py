@@ -1,7 +1,7 @@
 """The four marts of one data set, built once per job and shared.
 
 Offer jobs read the customers mart and the groups mart, and both of those
-read the purchase history and the per-pair line statistics.  ``Marts`` hands
+read the receipt lines summed up per receipt and product group.  ``Marts`` hands
 every consumer the same DataFrame objects, so Spark reuses the shuffles of a
 shared subplan inside one query instead of recomputing them.  The marts can
 also come from storage (see ``basketlens.plans.materialize``).
@@ -25,8 +25,8 @@ from basketlens.tables import Tables
 class Marts:
     """Lazily built marts over ``tables``; ``stored`` supplies prebuilt ones.
 
-    ``stored`` may hold ``purchase_history``, ``periods``, ``customers``,
-    ``groups`` and ``pair_line_stats`` frames read back from storage.
+    ``stored`` may hold ``receipt_groups``, ``purchase_history``, ``periods``,
+    ``customers``, ``groups`` and ``pair_line_stats`` frames read back from storage.
 
     With ``staging`` every intermediate mart is written to that store when
     first needed and read back from it.  Later steps then scan the stored,
@@ -56,13 +56,19 @@ class Marts:
     def customer_activity(self) -> DataFrame:
         return self._get("customer_activity", lambda: customers_ops.customer_activity(self.tables))
 
+    @property
+    def receipt_groups(self) -> DataFrame:
+        return self._get("receipt_groups", lambda: history_ops.receipt_groups(self.tables))
+
     @property
     def purchase_history(self) -> DataFrame:
-        return self._get("purchase_history", lambda: history_ops.purchase_history(self.tables))
+        if "purchase_history" in self.stored:
+            return self.stored["purchase_history"]
+        return history_ops.priced_history(self.receipt_groups)
 
     @property
     def pair_line_stats(self) -> DataFrame:
-        return self._get("pair_line_stats", lambda: history_ops.pair_line_stats(self.tables))
+        return self._get("pair_line_stats", lambda: history_ops.pair_line_stats(self.tables, self.receipt_groups))
 
     @property
     def periods(self) -> DataFrame:
@@ -78,13 +84,7 @@ class Marts:
     def groups_with_offer_inputs(self) -> DataFrame:
         return self._get(
             "groups_with_offer_inputs",
-            lambda: groups_ops.groups(
-                self.tables,
-                as_of=self.as_of,
-                history=self.purchase_history,
-                stats=self.pair_line_stats,
-                with_offer_inputs=True,
-            ),
+            lambda: groups_ops.groups(self.tables, as_of=self.as_of, parts=self.receipt_groups, with_offer_inputs=True),
         )
 
     @property
