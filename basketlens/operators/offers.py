@@ -299,12 +299,14 @@ def sku_share(tables: Tables, *, corrected: bool = False, marts: Marts | None =
         return expanded.select(
             "customer_id", "group_id", "sku_id", (F.lit(1.0) / F.col("group_skus").cast("double")).alias("sku_share")
         )
-    held = _receipts_holding_sku(tables, m)
-    return expanded.join(held, ["customer_id", "group_id", "sku_id"], "left").select(
-        "customer_id",
-        "group_id",
-        "sku_id",
-        (F.coalesce(F.col("holding"), F.lit(0)).cast("double") / F.col("receipts").cast("double")).alias("sku_share"),
+    # What a pair bought joins before the pair expands to all SKUs of its group,
+    # which are many more rows and so never shuffled.
+    held = _receipts_holding_sku(tables, m).groupBy("customer_id", "group_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("sku_id", "holding"))).alias("held")
+    )
+    holding = F.coalesce(F.try_element_at("held", F.col("sku_id")), F.lit(0))
+    return pairs.join(held, ["customer_id", "group_id"], "left").join(F.broadcast(grid), "group_id", "inner").select(
+        "customer_id", "group_id", "sku_id", (holding.cast("double") / F.col("receipts").cast("double")).alias("sku_share")
     )
 
 

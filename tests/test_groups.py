@@ -7,6 +7,8 @@ import pytest
 from basketlens import jobs, read_tables
 from basketlens.operators.groups import groups
 from basketlens.operators.history import pair_line_stats, priced_history, purchase_history, receipt_groups
+from basketlens.operators.marts import Marts
+from basketlens.operators.offers import sku_share
 
 
 def _by_pair(df) -> dict:
@@ -42,3 +44,13 @@ def test_groups_shuffle_stored_rows_once(spark, small):
     assert _shuffles(jobs.staged_marts(spark, small, "groups").groups) == 0  # read back from storage
     marts = jobs.staged_marts(spark, small, "groups")
     assert _shuffles(groups(marts.tables, parts=marts.receipt_groups)) == 1
+
+
+def test_sku_shares_are_not_shuffled_once_expanded(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marts = Marts(read_tables(spark, small))
+        plan = sku_share(marts.tables, corrected=True, marts=marts)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
