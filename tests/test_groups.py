@@ -54,3 +54,7 @@ def test_sku_shares_are_not_shuffled_once_expanded(spark, small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
+
+
+def test_margin_report_adds_up_buyers_without_distinct_counts_by_cell(spark, small):
+    assert _shuffles(jobs.margin_report(spark, small)) == 3  # by customer, by cell, and for the total
