@@ -467,7 +467,8 @@ def campaign_dispatch(spark: SparkSession, folder: str, control_share: float = 0
 def customer_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     """Customers grouped by the product groups they buy."""
     store = _store(spark, "customer_clusters")
-    return clusters.customer_clusters(Marts(_t(spark, folder), staging=store).purchase_history, store, k=k)
+    store.commit("purchase_history", {"data": hi.purchase_history(_t(spark, folder))})
+    return clusters.customer_clusters(store.read("purchase_history"), store, k=k)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
