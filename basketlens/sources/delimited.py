@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.sources.scratch import work_folder
 from basketlens.sources.text import blank_to_null, first_failure, parse_any_time, parse_decimal, parse_id
 from basketlens.tables import BASE_TABLES, SCHEMAS
 
@@ -63,10 +64,14 @@ def _plain(field: T.StructField) -> Column:
     if not isinstance(field.dataType, T.DecimalType) or not field.dataType.scale:
         return column
     scale = field.dataType.scale
+    # Only values below a millionth are written with exponents; building digits is slow.
+    if scale <= 6:
+        return column.cast("string")
     digits = (F.abs(column) * F.lit(10**scale).cast(f"decimal({scale + 1},0)")).cast("decimal(38,0)").cast("string")
     digits = F.when(F.length(digits) > scale, digits).otherwise(F.lpad(digits, scale + 1, "0"))
     sign = F.when(column < 0, "-").otherwise("")
-    return F.when(column.isNotNull(), F.concat(sign, F.substring(digits, F.lit(1), F.length(digits) - scale), F.lit("."), F.right(digits, F.lit(scale))))
+    small = F.when(column.isNotNull(), F.concat(sign, F.substring(digits, F.lit(1), F.length(digits) - scale), F.lit("."), F.right(digits, F.lit(scale))))
+    return F.when(F.abs(column) >= F.lit("0.000001").cast(field.dataType), column.cast("string")).otherwise(small)
 
 
 def export_table(df: DataFrame, path: str, fmt: str = "TSV", separator: str = "\t") -> None:
@@ -150,8 +155,13 @@ def import_table(
     or a primary key would be null or repeated (within the file or against
     ``target``).  One distributed pass counts all violations.
     """
-    raw = read_text_table(spark, path, table, fmt, separator)
-    typed, staged = type_text_table(raw, table)
+    typed, staged = type_text_table(read_text_table(spark, path, table, fmt, separator), table)
+    _check_rows(target, staged, table)
+    return target.unionByName(typed.select(target.columns))
+
+
+def _check_rows(target: DataFrame, staged: DataFrame, table: str) -> int:
+    """The number of ``staged`` rows, as ``type_text_table`` gives them; fails if ``target`` can't take them all."""
     key = PRIMARY_KEYS.get(table)
     probe = staged.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -164,11 +174,11 @@ def import_table(
     if key:
         if probe["null_keys"]:
             raise DelimitedImportError(f"{table}: {probe['null_keys']} rows have a null {key}")
-        combined = target.select(key).unionByName(typed.select(key))
+        combined = target.select(key).unionByName(staged.select(key))
         repeated = combined.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
         if repeated:
             raise DelimitedImportError(f"{table}: the file repeats a {key} or repeats one already loaded")
-    return target.unionByName(typed.select(target.columns))
+    return probe["rows"]
 
 
 def append_table(spark: SparkSession, target: str, table: str, path: str, fmt: str = "TSV", separator: str = "\t") -> DataFrame:
@@ -178,13 +188,21 @@ def append_table(spark: SparkSession, target: str, table: str, path: str, fmt: s
     committed together, so a failed import leaves the table as it was.
     Returns the table as it is then.
     """
+    return _append(spark, target, table, path, fmt, separator)[0]
+
+
+def _append(spark: SparkSession, target: str, table: str, path: str, fmt: str, separator: str) -> tuple[DataFrame, int]:
+    """``append_table``, and the number of rows added."""
     home = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
     there = home.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(home)
     before = spark.read.schema(SCHEMAS[table]).parquet(target) if there else empty_table(spark, table)
-    import_table(spark, before, table, path, fmt, separator)
-    new, _ = type_text_table(read_text_table(spark, path, table, fmt, separator), table)
-    new.write.mode("append").parquet(target)
-    return spark.read.schema(SCHEMAS[table]).parquet(target)
+    # Parsing text takes most of the time: it is done once, and the checks read the typed rows.
+    typed = work_folder(spark, f"typed-{table}")
+    type_text_table(read_text_table(spark, path, table, fmt, separator), table)[1].write.parquet(typed)
+    staged = spark.read.parquet(typed)
+    rows = _check_rows(before, staged, table)
+    staged.drop("_failed").write.mode("append").parquet(target)
+    return spark.read.schema(SCHEMAS[table]).parquet(target), rows
 
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
@@ -212,6 +230,6 @@ def import_all(spark: SparkSession, target: str, folder: str, fmt: str = "TSV",
     loaded, counts = {}, []
     for name in BASE_TABLES:
         path = table_path(folder, name, fmt)
-        loaded[name] = append_table(spark, f"{target}/{name}.parquet", name, path, fmt, separator)
-        counts.append((name, read_text_table(spark, path, name, fmt, separator).count()))
+        loaded[name], rows = _append(spark, f"{target}/{name}.parquet", name, path, fmt, separator)
+        counts.append((name, rows))
     return loaded, spark.createDataFrame(counts, "table_name string, rows_loaded bigint")

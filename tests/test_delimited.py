@@ -68,3 +68,13 @@ def test_all_tables_with_odd_rows_come_back(spark, data_dir, tmp_path):
         before, after = tables.table(name), loaded.table(name).select(*tables.table(name).columns)
         assert before.count() == counts[name]
         assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty(), name
+
+
+def test_import_all_reads_each_text_once(spark, small, tmp_path, monkeypatch):
+    from basketlens import read_tables
+
+    delimited.export_all(read_tables(spark, small), str(tmp_path / "text"))
+    read, files = delimited.read_text_table, []
+    monkeypatch.setattr(delimited, "read_text_table", lambda spark, path, *rest: files.append(path) or read(spark, path, *rest))
+    delimited.import_all(spark, str(tmp_path / "tables"), str(tmp_path / "text"))
+    assert len(files) == len(set(files)) == len(delimited.BASE_TABLES)
