@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from basketlens.tables import Tables
 
+#: Rows that one task joins, sorts or sums up, in some hundred MB of memory.
+TASK_ROWS = 500_000
+
 
 def analysis_instant(tables: Tables) -> DataFrame:
     """One row: the earliest non-null ``analysis_formation``.
@@ -39,6 +42,18 @@ def owned_receipts(tables: Tables) -> DataFrame:
     return tables.receipts.join(tables.cards, "customer_card_id", "inner")
 
 
+def tasks_for(df: DataFrame, rows: int) -> int | None:
+    """Into how many tasks to shuffle so many rows of ``df``; None leaves it to Spark.
+
+    Spark deals by compressed size, and rows that compress well fill a task's
+    memory then.  It uses all cores, though, which is enough for fewer rows.
+    """
+    tasks = -(-rows // TASK_ROWS)
+    if tasks <= df.sparkSession.sparkContext.defaultParallelism:
+        return None
+    return max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def lines(tables: Tables) -> DataFrame:
     """Receipt lines with their receipt, owner and product group, not priced.
 
@@ -46,7 +61,13 @@ def lines(tables: Tables) -> DataFrame:
     ``checks`` is shuffled once, by receipt, and never by card.
     """
     grid = tables.product_grid.select("sku_id", "group_id")
+    checks = tables.checks
+    if "lines" not in tables.scalars:
+        tables.scalars["lines"] = checks.count()
+    tasks = tasks_for(checks, tables.scalars["lines"])
+    if tasks:
+        checks = checks.repartition(tasks, "transaction_id")
     return (
-        tables.checks.join(owned_receipts(tables), "transaction_id", "inner")
+        checks.join(owned_receipts(tables), "transaction_id", "inner")
         .join(grid, "sku_id", "inner")
     )

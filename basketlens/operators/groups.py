@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.sequences import gap_summary, windowed_totals
 from basketlens.functions.time import MICROS_PER_DAY, epoch_micros, micros_to_days, ntz_literal
-from basketlens.operators.base import analysis_instant_value
+from basketlens.operators.base import analysis_instant_value, tasks_for
 from basketlens.operators.history import (
     PAIR, group_frequency, merged_line_stats, pair_line_stats, priced_history, purchase_history, receipt_groups,
 )
@@ -235,7 +235,8 @@ def _figures_by_customer(parts: DataFrame) -> DataFrame:
     """
     time, priced = epoch_micros("transaction_datetime"), F.col("price_rows") > 0
     # Repartitioned first, so that only stored columns are shuffled.
-    rows = parts.where(F.col("customer_id").isNotNull()).repartition("customer_id").withColumn("_t", time).withColumn("_w", (priced & F.col("_t").isNotNull()).cast("long"))
+    tasks = tasks_for(parts, parts.count())
+    rows = parts.where(F.col("customer_id").isNotNull()).repartition(*([tasks] if tasks else []), "customer_id").withColumn("_t", time).withColumn("_w", (priced & F.col("_t").isNotNull()).cast("long"))
     so_far = Window.partitionBy("customer_id").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_upto", F.sum("_w").over(so_far)).withColumn("_before", F.col("_upto") - F.sum("_w").over(Window.partitionBy("customer_id", "_t")))
     earlier = Window.partitionBy(*PAIR).orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from basketlens import jobs, read_tables
-from basketlens.operators.groups import groups
+from basketlens.operators import base
+from basketlens.operators.groups import group_margin, group_margin_last_n, groups
 from basketlens.operators.history import pair_line_stats, priced_history, purchase_history, receipt_groups
 from basketlens.operators.marts import Marts
 from basketlens.operators.offers import sku_share
@@ -40,6 +41,16 @@ def test_one_pass_gives_history_and_line_statistics(spark, small):
         assert found.exceptAll(expected.select(found.columns)).isEmpty()
 
 
+def test_margins_of_many_lines_are_spread_by_their_number(spark, small, monkeypatch):
+    expected = [sorted(map(tuple, f(read_tables(spark, small)).collect())) for f in (group_margin, lambda t: group_margin_last_n(t, 3))]
+    monkeypatch.setattr(base, "TASK_ROWS", 50)
+    tables = read_tables(spark, small)
+    tasks = -(-tables.checks.count() // 50)
+    for job, rows in ((group_margin(tables), expected[0]), (group_margin_last_n(tables, 3), expected[1])):
+        assert f", {tasks})" in job._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, job.collect())) == rows
+
+
 def test_groups_shuffle_stored_rows_once(spark, small):
     assert _shuffles(jobs.staged_marts(spark, small, "groups").groups) == 0  # read back from storage
     marts = jobs.staged_marts(spark, small, "groups")
