@@ -9,7 +9,7 @@ derived from the history for that reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.time import epoch_micros
@@ -20,6 +20,8 @@ HISTORY_KEY = ["customer_id", "transaction_id", "transaction_datetime", "group_i
 PAIR = ["customer_id", "group_id"]
 #: Price rows (about 100 bytes each) up to which the price list is sent to every task.
 BROADCAST_PRICES = 1_000_000
+#: Price rows (about 25 bytes each) up to which every task gets them packed by store.
+PACKED_PRICES = 8_000_000
 
 
 def purchase_history(tables: Tables, *also: str) -> DataFrame:
@@ -30,13 +32,44 @@ def purchase_history(tables: Tables, *also: str) -> DataFrame:
     cost = sum of purchase price x quantity, exact.  The customer or group
     may be null; nulls form their own keys.
     """
-    prices = tables.stores.select("transaction_store_id", "sku_id", "sku_purchase_price")
-    priced = lines(tables).join(prices, ["transaction_store_id", "sku_id"], "inner")
-    return priced.groupBy(*HISTORY_KEY, *also).agg(
-        F.sum(F.col("sku_purchase_price") * F.col("sku_amount")).cast("decimal(38,12)").alias("group_cost"),
-        F.sum("sku_summ").cast("decimal(22,2)").alias("group_summ"),
-        F.sum("sku_summ_paid").cast("decimal(22,2)").alias("group_summ_paid"),
+    return _priced_lines(tables).where("price_rows > 0").groupBy(*HISTORY_KEY, *also).agg(*_priced_sums())
+
+
+def _priced_sums() -> list[Column]:
+    """The history's sums; a price listed twice counts its lines twice."""
+    return [
+        F.sum(F.col("unit_cost") * F.col("sku_amount")).cast("decimal(38,12)").alias("group_cost"),
+        F.sum(F.col("sku_summ") * F.col("price_rows")).cast("decimal(22,2)").alias("group_summ"),
+        F.sum(F.col("sku_summ_paid") * F.col("price_rows")).cast("decimal(22,2)").alias("group_summ_paid"),
+    ]
+
+
+def _priced_lines(tables: Tables) -> DataFrame:
+    """``lines`` with the number of price rows for the SKU at the receipt's
+    store and the sum of their purchase prices, null where there is none.
+
+    Sent to every task, prices cost no shuffle of the lines.  Long price lists
+    are packed for that: a store's prices are two arrays in the order of the
+    catalogue, which is fixed in size.
+    """
+    key, values = ["transaction_store_id", "sku_id"], ["price_rows", "unit_cost"]
+    prices = tables.stores.groupBy(*key).agg(
+        F.count(F.lit(1)).cast("decimal(9,0)").alias("price_rows"), F.sum("sku_purchase_price").cast("decimal(17,2)").alias("unit_cost")
     )
+    count = tables.stores.count()
+    if count <= BROADCAST_PRICES:
+        return lines(tables).join(F.broadcast(prices), key, "left")
+    if count > PACKED_PRICES:
+        return lines(tables).join(prices, key, "left")
+    places = F.broadcast(
+        tables.product_grid.where("sku_id is not null").select("sku_id").distinct()
+        .withColumn("place", F.row_number().over(Window.orderBy("sku_id")) - 1)
+    )
+    cells = tables.stores.select("transaction_store_id").distinct().crossJoin(places).join(prices, key, "left")
+    packed = cells.groupBy("transaction_store_id").agg(F.sort_array(F.collect_list(F.struct("place", *values))).alias("cells"))
+    packed = packed.select("transaction_store_id", *[F.col(f"cells.{v}").alias(f"{v}_by_place") for v in values])
+    found = lines(tables).join(places, "sku_id").join(F.broadcast(packed), "transaction_store_id", "left")
+    return found.withColumns({v: F.get(f"{v}_by_place", F.col("place")) for v in values}).drop("place", *[f"{v}_by_place" for v in values])
 
 
 def _line_stats() -> list[Column]:
@@ -72,18 +105,9 @@ def receipt_groups(tables: Tables) -> DataFrame:
     One row for each key of the history, also where no line has a price at its
     store: then ``price_rows`` is 0 and the history's sums are null.
     """
-    prices = tables.stores.groupBy("transaction_store_id", "sku_id").agg(
-        F.count(F.lit(1)).cast("decimal(9,0)").alias("price_rows"), F.sum("sku_purchase_price").cast("decimal(17,2)").alias("unit_cost")
-    )
-    # Sent to every task, prices cost no shuffle of the lines.
-    if tables.stores.count() <= BROADCAST_PRICES:
-        prices = F.broadcast(prices)
-    return lines(tables).join(prices, ["transaction_store_id", "sku_id"], "left").groupBy(*HISTORY_KEY).agg(
+    return _priced_lines(tables).groupBy(*HISTORY_KEY).agg(
         F.coalesce(F.sum("price_rows"), F.lit(0)).cast("long").alias("price_rows"),
-        # A price listed twice counts its lines twice.
-        F.sum(F.col("unit_cost") * F.col("sku_amount")).cast("decimal(38,12)").alias("group_cost"),
-        F.sum(F.col("sku_summ") * F.col("price_rows")).cast("decimal(22,2)").alias("group_summ"),
-        F.sum(F.col("sku_summ_paid") * F.col("price_rows")).cast("decimal(22,2)").alias("group_summ_paid"),
+        *_priced_sums(),
         *_line_stats(),
     )
 

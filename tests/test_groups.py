@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from basketlens import jobs, read_tables
-from basketlens.operators import base
+from basketlens.operators import base, history
 from basketlens.operators.groups import group_margin, group_margin_last_n, groups
 from basketlens.operators.history import pair_line_stats, priced_history, purchase_history, receipt_groups
 from basketlens.operators.marts import Marts
@@ -20,6 +20,11 @@ def _shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def _plan_top(df) -> str:
+    """The joins down to the one of lines and receipts."""
+    return df._jdf.queryExecution().executedPlan().toString().split("SortMergeJoin [transaction_id")[0]
+
+
 def test_busy_customers_have_the_same_figures(spark, small):
     tables = read_tables(spark, small)
     parts = receipt_groups(tables).localCheckpoint()
@@ -41,6 +46,28 @@ def test_one_pass_gives_history_and_line_statistics(spark, small):
         assert found.exceptAll(expected.select(found.columns)).isEmpty()
 
 
+def test_long_price_lists_give_the_same_history(spark, small, monkeypatch):
+    tables = read_tables(spark, small)
+    # A price listed twice, and a SKU that its store no longer lists.
+    prices = tables.stores.unionByName(tables.stores.where("sku_id % 5 = 0")).where("sku_id % 7 > 0")
+    tables = tables.with_tables(stores=prices)
+    expected = receipt_groups(tables).localCheckpoint()
+    monkeypatch.setattr(history, "BROADCAST_PRICES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        packed = receipt_groups(tables)
+        monkeypatch.setattr(history, "PACKED_PRICES", 0)
+        joined = receipt_groups(tables)
+        for found in (packed, joined):
+            found = found.localCheckpoint()
+            assert found.count() == expected.count() and found.exceptAll(expected).isEmpty()
+        # Joined by store and SKU, the lines themselves are shuffled and sorted once more.
+        by_price = "SortMergeJoin [transaction_store_id"
+        assert by_price in _plan_top(joined) and by_price not in _plan_top(packed)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_margins_of_many_lines_are_spread_by_their_number(spark, small, monkeypatch):
     expected = [sorted(map(tuple, f(read_tables(spark, small)).collect())) for f in (group_margin, lambda t: group_margin_last_n(t, 3))]
     monkeypatch.setattr(base, "TASK_ROWS", 50)
