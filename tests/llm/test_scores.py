@@ -16,6 +16,7 @@ from basketlens.llm.language import score_difference
 from basketlens.llm.lines import host, html_text, without_boilerplate
 from basketlens.llm.quality import learn_quality, score_quality
 from basketlens.llm.toxicity import INSULT, REPORT, TARGET, grammar, learn_insults, score_toxicity
+from basketlens.sources import scratch
 
 
 @pytest.mark.parametrize("job,label,least", [(jobs.text_quality, "quality", 0.98), (jobs.text_toxicity, "toxic", 0.9)])
@@ -114,3 +115,19 @@ def test_losses_come_from_the_counts_of_real_words(spark, monkeypatch):
         for rows, of in ((docs, texts), (new, ["w1 w2 never seen w1", texts[7]])):
             for r in score_difference(rows, docs.where("doc_id < 30"), docs).collect():
                 assert [r.target_loss, r.background_loss] == pytest.approx(want[of[r.doc_id]])
+
+
+def test_target_as_a_condition_is_counted_with_the_background(spark, monkeypatch):
+    """Made-up words.  Only grams that several parts hold are stored, and a null condition is false."""
+    monkeypatch.setattr(language, "PART_BYTES", 2000)
+    monkeypatch.setattr(language, "FREQUENT", 100)
+    made = random.Random(6)
+    rows = [(k, " ".join(f"w{int(made.paretovariate(0.5)) % 5000}" for _ in range(50)), k < 30 or None) for k in range(200)]
+    docs = spark.createDataFrame([*rows, (200, None, True), (201, "!", None)], "doc_id long, text string, good boolean")
+    stored = []
+    monkeypatch.setattr(language, "work_folder", lambda *job: stored.append(scratch.work_folder(*job)) or stored[-1])
+    both = [{r.doc_id: (r.target_loss, r.background_loss) for r in score_difference(docs, t, docs).collect()} for t in (F.col("good"), docs.where("good"))]
+    assert both[0].keys() == both[1].keys() == set(range(202)) and both[0][200] == both[0][201] == (None, None)
+    assert all(both[0][k] == pytest.approx(both[1][k]) for k in range(200))
+    shared = spark.read.parquet(stored[0])
+    assert shared.groupBy("gram").count().where("count = 1").isEmpty() and not shared.isEmpty()
