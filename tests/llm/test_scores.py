@@ -120,7 +120,7 @@ def test_losses_come_from_the_counts_of_real_words(spark, monkeypatch):
 def test_target_as_a_condition_is_counted_with_the_background(spark, monkeypatch):
     """Made-up words.  Only grams that several parts hold are stored, and a null condition is false."""
     monkeypatch.setattr(language, "PART_BYTES", 2000)
-    monkeypatch.setattr(language, "FREQUENT", 100)
+    monkeypatch.setattr(language, "FREQUENT", 1)
     made = random.Random(6)
     rows = [(k, " ".join(f"w{int(made.paretovariate(0.5)) % 5000}" for _ in range(50)), k < 30 or None) for k in range(200)]
     docs = spark.createDataFrame([*rows, (200, None, True), (201, "!", None)], "doc_id long, text string, good boolean")
