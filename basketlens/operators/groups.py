@@ -233,10 +233,11 @@ def _figures_by_customer(parts: DataFrame) -> DataFrame:
     So a pair's activity is the highest such count among its own rows less the
     lowest count of earlier ones.
     """
-    time, priced = epoch_micros("transaction_datetime"), F.col("price_rows") > 0
-    # Repartitioned first, so that only stored columns are shuffled.
+    time, priced = epoch_micros("transaction_datetime"), F.col("priced")
+    # Repartitioned first, so that only stored columns are shuffled, the two wider than needed here in a short form.
     tasks = tasks_for(parts, parts.count())
-    rows = parts.where(F.col("customer_id").isNotNull()).repartition(*([tasks] if tasks else []), "customer_id").withColumn("_t", time).withColumn("_w", (priced & F.col("_t").isNotNull()).cast("long"))
+    short = parts.withColumns({"priced": F.col("price_rows") > 0, "min_rate_exact": F.col("min_rate_exact").cast("double")}).drop("price_rows")
+    rows = short.where(F.col("customer_id").isNotNull()).repartition(*([tasks] if tasks else []), "customer_id").withColumn("_t", time).withColumn("_w", (priced & F.col("_t").isNotNull()).cast("long"))
     so_far = Window.partitionBy("customer_id").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_upto", F.sum("_w").over(so_far)).withColumn("_before", F.col("_upto") - F.sum("_w").over(Window.partitionBy("customer_id", "_t")))
     earlier = Window.partitionBy(*PAIR).orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)

@@ -60,7 +60,7 @@ class TableStore:
 
     def write(self, name: str, version: int, part: str, df: DataFrame) -> DataFrame:
         """Write a part of an unpublished version; the part as stored."""
-        df.write.mode("errorifexists").parquet(self.path(name, version, part))
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(self.path(name, version, part))
         return self.spark.read.parquet(self.path(name, version, part))
 
     def publish(self, name: str, version: int) -> None:

@@ -131,3 +131,20 @@ def test_target_as_a_condition_is_counted_with_the_background(spark, monkeypatch
     assert all(both[0][k] == pytest.approx(both[1][k]) for k in range(200))
     shared = spark.read.parquet(stored[0])
     assert shared.groupBy("gram").count().where("count = 1").isEmpty() and not shared.isEmpty()
+
+
+def test_words_of_one_range_are_counted_in_one_task(spark, monkeypatch):
+    """Made-up words.  Each task stores a file."""
+    monkeypatch.setattr(language, "PART_BYTES", 2000)
+    monkeypatch.setattr(language, "RANGE_BITS", 5)
+    stored = []
+    monkeypatch.setattr(language, "work_folder", lambda *job: stored.append(scratch.work_folder(*job)) or stored[-1])
+    made = random.Random(7)
+    docs = spark.createDataFrame([(k, " ".join(f"w{made.randrange(500)}" for _ in range(50))) for k in range(200)], "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert score_difference(docs, docs.where("doc_id < 30"), docs).count() == 200
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = spark.read.parquet(stored[0]).select(F.shiftright("gram", 59).alias("range"), F.input_file_name().alias("file")).distinct().collect()
+    assert len({r.range for r in found}) == len(found) and len({r.file for r in found}) > 1

@@ -96,3 +96,11 @@ def test_sku_shares_are_not_shuffled_once_expanded(spark, small):
 
 def test_margin_report_adds_up_buyers_without_distinct_counts_by_cell(spark, small):
     assert _shuffles(jobs.margin_report(spark, small)) == 3  # by customer, by cell, and for the total
+
+
+def test_stored_marts_are_small(spark, small):
+    parts = jobs.staged_marts(spark, small, "groups").receipt_groups
+    assert all(f.endswith(".zstd.parquet") for f in parts.inputFiles())
+    shuffled = groups(read_tables(spark, small), parts=parts)._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(customer_id")[1]
+    # Of the price rows only whether there are any is shuffled.
+    assert "AS priced" in shuffled
