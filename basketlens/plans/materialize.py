@@ -23,7 +23,7 @@ from basketlens.tables import Tables
 MARTS = "marts"
 MART_ORDER = ("purchase_history", "periods", "customers", "groups")
 #: What offers read besides the marts, in the order in which it is built.
-PARTS = ("receipt_groups", "purchase_history", "pair_line_stats", "periods", "customer_activity", "customers", "groups_with_offer_inputs")
+PARTS = ("receipt_groups", "purchase_history", "periods", "customer_activity", "customers", "groups_with_offer_inputs")
 
 
 def materialize_marts(tables: Tables, store: TableStore, *, as_of: dt.datetime | None = None) -> tuple[Marts, DataFrame]:

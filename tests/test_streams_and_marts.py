@@ -38,6 +38,15 @@ def test_stored_marts_equal_queries(spark, small, tmp_path):
     assert _bag(marts.customers) == _bag(jobs.customers(spark, small))
 
 
+def test_purchase_periods_are_stored_once(spark, small, tmp_path):
+    """Nothing beside the marts repeats the first purchase of each customer and group."""
+    store = TableStore(spark, str(tmp_path / "store"))
+    materialize_marts(read_tables(spark, small), store)
+    version = os.path.dirname(store.path("marts", store.current_version("marts")))
+    parts = [part for part in os.listdir(version) if os.path.isdir(os.path.join(version, part))]
+    assert [part for part in parts if "first_group_purchase_date" in store.read("marts", part).columns] == ["periods"]
+
+
 def test_stopped_build_leaves_the_last_complete_marts(spark, small, tmp_path, monkeypatch):
     tables, store = read_tables(spark, small), TableStore(spark, str(tmp_path / "store"))
     with pytest.raises(ValueError):
