@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -91,6 +91,8 @@ def return_forecast(tables: Tables, staging: TableStore, *, cut: dt.datetime, da
     if known.isEmpty():
         chance = F.lit(0.5)
     else:
-        now = LogisticRegression(regParam=1e-4, maxIter=50).fit(known).transform(now)
+        # A model just fitted holds the session, which Spark cannot send to tasks once it has observed metrics; a stored one does not.
+        LogisticRegression(regParam=1e-4, maxIter=50).fit(known).save(f"{staging.root}/model")
+        now = LogisticRegressionModel.load(f"{staging.root}/model").transform(now)
         chance = vector_to_array("probability")[1]
     return now.select("customer_id", "inactive_days", (F.col("after") > 0).alias("returned"), chance.alias("return_probability"))

@@ -263,3 +263,12 @@ def test_clusters_are_as_tight_as_other_divisions(spark, small, tmp_path):
     few = history.join(spark.createDataFrame([(c,) for c in list(found)[:5]], "customer_id long"), "customer_id")
     apart = dict(customer_clusters(few, TableStore(spark, str(tmp_path / "few")), k=8).collect())
     assert len(apart) == 5 and len(set(apart.values())) == len({tuple(profiles[c]) for c in apart})
+
+
+def test_return_forecast_works_after_observed_metrics(spark, small):
+    from pyspark.sql import Observation, functions as F
+
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert not jobs.return_forecast(spark, small).isEmpty()
